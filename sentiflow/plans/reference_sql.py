@@ -1,0 +1,83 @@
+"""DuckDB statements that state what the exact jobs return, used to test them.
+
+Each ``<name>.sql`` file beside the job modules reads the data folder's tables as views under
+their own names (``review_corpus``, ``review_feed``, ``prediction_log``).  The text-feature
+statements need the stop-word list, so they are built here from the same list the model uses.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from sentiflow.operators.features import ENGLISH_STOP_WORDS
+
+
+def load(name: str) -> str:
+    """The statement in ``<name>.sql``."""
+    return (resources.files("sentiflow.plans") / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _sql_list(words) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+# Tokens as the model's tokenizer makes them: lower-case, split at each single ASCII whitespace
+# character, trailing empty tokens dropped.
+_TOKENS = """CASE WHEN reviewText = '' THEN ['']
+            WHEN regexp_full_match(reviewText, '[\\s\\x0B]+') THEN []
+            ELSE regexp_split_to_array(regexp_replace(lower(reviewText), '[\\s\\x0B]+$', ''), '[\\s\\x0B]') END"""
+
+WORD_LISTS_SQL = f"""
+SELECT reviewText, {_TOKENS} AS words
+FROM review_corpus
+WHERE reviewText IS NOT NULL
+"""
+
+FILTERED_WORDS_SQL = f"""
+SELECT reviewText,
+       list_filter({_TOKENS}, lambda t: NOT list_contains({_sql_list(ENGLISH_STOP_WORDS)}, t)) AS filtered
+FROM review_corpus
+WHERE reviewText IS NOT NULL
+"""
+
+REVIEW_LENGTH_SQL = f"""
+WITH w AS (
+  SELECT CASE WHEN overall IS NULL OR isnan(overall) THEN NULL
+              WHEN overall < 3 THEN 0 WHEN overall = 3 THEN 1 ELSE 2 END AS label,
+         len({_TOKENS}) AS n_words, length(reviewText) AS n_chars
+  FROM review_corpus
+  WHERE reviewText IS NOT NULL)
+SELECT label, count(*) AS n_rows, avg(n_words) AS mean_words, CAST(min(n_words) AS INTEGER) AS min_words,
+       CAST(max(n_words) AS INTEGER) AS max_words, avg(n_chars) AS mean_chars
+FROM w
+GROUP BY label
+"""
+
+TOP_TERMS_SQL = f"""
+WITH rows AS (
+  SELECT CASE WHEN overall < 3 THEN 0 WHEN overall = 3 THEN 1 ELSE 2 END AS label,
+         list_distinct(list_filter({_TOKENS}, lambda t: NOT list_contains({_sql_list(ENGLISH_STOP_WORDS)}, t))) AS words
+  FROM review_corpus
+  WHERE reviewText IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)),
+pairs AS (SELECT label, unnest(words) AS token FROM rows),
+counts AS (SELECT label, token, count(*) AS doc_freq FROM pairs WHERE token <> '' GROUP BY label, token),
+ranked AS (
+  SELECT label, token, doc_freq,
+         row_number() OVER (PARTITION BY label ORDER BY doc_freq DESC, encode(token) ASC) AS rank
+  FROM counts)
+SELECT CAST(label AS INTEGER) AS label, CAST(rank AS INTEGER) AS rank, token, doc_freq
+FROM ranked
+WHERE rank <= 20
+"""
+
+FREQUENT_TERMS_SQL = f"""
+WITH docs AS (
+  SELECT list_distinct(list_filter({_TOKENS}, lambda t: NOT list_contains({_sql_list(ENGLISH_STOP_WORDS)}, t))) AS words
+  FROM review_corpus
+  WHERE reviewText IS NOT NULL),
+pairs AS (SELECT unnest(words) AS token FROM docs),
+counts AS (SELECT token, count(*) AS doc_freq FROM pairs WHERE token <> '' GROUP BY token)
+SELECT token, doc_freq AS approx_doc_freq
+FROM counts
+WHERE doc_freq >= 0.005 * (SELECT count(*) FROM docs)
+"""
