@@ -129,11 +129,12 @@ def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
 
     Its size is the feature width, fixed by a parameter rather than by the data.
     """
-    idf = model.idf.toArray().tolist()
-    doc_freq = list(model.docFreq)
-    rows = [(i, int(doc_freq[i]), float(idf[i])) for i in range(len(idf))]
-    schema = "bucket int, doc_freq bigint, idf double"
-    return spark.createDataFrame(rows, schema)
+    idf = [float(x) for x in model.idf.toArray()]
+    doc_freq = [int(x) for x in model.docFreq]
+    one_row = spark.createDataFrame([(doc_freq, idf)], "doc_freq array<bigint>, idf array<double>")
+    return one_row.select(F.posexplode(F.arrays_zip("doc_freq", "idf")).alias("bucket", "e")).select(
+        F.col("bucket").cast("int"), F.col("e.doc_freq").alias("doc_freq"), F.col("e.idf").alias("idf")
+    )
 
 
 def tfidf_long(tf: DataFrame, idf: DataFrame, text_col: str = "reviewText") -> DataFrame:

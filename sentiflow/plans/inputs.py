@@ -10,6 +10,19 @@ from sentiflow.session import prepare_session
 from sentiflow.sources.tables import CORPUS, FEED, PREDICTIONS, SEEDS, read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before text-heavy work.
+
+    A table stored as a few large row groups reads as a few partitions, which would run every
+    tokenizer pass and optimizer iteration in one task.  Inputs that already have enough
+    partitions (any large table) pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast the schema's columns, in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -17,12 +30,12 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return conform(read_table(spark, data_dir, CORPUS), REVIEW_SCHEMA)
+    return spread(conform(read_table(spark, data_dir, CORPUS), REVIEW_SCHEMA))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return conform(read_table(spark, data_dir, FEED), FEED_SCHEMA)
+    return spread(conform(read_table(spark, data_dir, FEED), FEED_SCHEMA))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
