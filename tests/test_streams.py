@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import messages, model, prepare, reports
-from sentiflow.plans import stream_jobs
+from sentiflow.plans import feed_jobs, stream_jobs
 from sentiflow.plans.inputs import corpus, feed, predictions
 from sentiflow.schemas import FEED_SCHEMA, PREDICTION_SCHEMA
 from sentiflow.sources import store
@@ -210,4 +210,9 @@ def test_stream_scoring_equals_batch_and_restart_adds_nothing(spark, odd, small_
     assert all(r.n == 1 for r in per_batch)
     rejects = store.read_batches(spark, f"{work}/rejects")
     assert rejects.count() == vetted.where("NOT accepted").count()
+    backfill = feed_jobs.score_and_route(small_model, vetted, f"{work}/backfill")
+    assert {(r.source_partition, r.source_offset): r.predicted_sentiment for r in backfill.collect()} == got
+    routed_rejects = spark.read.parquet(f"{work}/backfill/accepted=false")
+    assert routed_rejects.count() == rejects.count()
+    assert routed_rejects.where(F.col("value").isNull() & (F.col("reason") != "empty")).count() == 0
     assert stored.where(F.col("prediction_timestamp") > F.lit(dt.datetime(2020, 1, 1))).count() == stored.count()
