@@ -183,3 +183,47 @@ def batch_audit(df: DataFrame, ts_col: str = TS) -> DataFrame:
 def dedupe_predictions(df: DataFrame) -> DataFrame:
     """One document per group of copies (equal in all columns but ``_id``), keeping the smallest id."""
     return df.groupBy(*PREDICTION_FIELDS).agg(F.min("_id").alias("_id")).select("_id", *PREDICTION_FIELDS)
+
+
+def rating_disagreement(df: DataFrame, product_col: str = "product_id", pred_col: str = PRED,
+                        rating_col: str = "rating", min_scored: int = 1) -> DataFrame:
+    """Per product: scored rows, rows whose predicted class differs from the rating's label, and
+    that share, split into text rated worse or better than the stars.
+
+    Scored rows have a rating-derived label and a class in {0, 1, 2}.  A product whose text
+    reads far worse than its stars is a candidate for inflated ratings, and the reverse for
+    harsh raters.
+    """
+    from sentiflow.functions.labels import training_label
+
+    label = training_label(rating_col)
+    p = F.col(pred_col)
+    scored = df.where(label.isNotNull() & p.isin(0, 1, 2))
+    return (
+        scored.groupBy(product_col)
+        .agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count_if(p != label).alias("n_disagree"),
+            F.count_if(p < label).alias("n_text_worse"),
+            F.count_if(p > label).alias("n_text_better"),
+        )
+        .where(F.col("n_scored") >= min_scored)
+        .withColumn("disagree_share", (F.col("n_disagree") / F.col("n_scored")).cast("double"))
+    )
+
+
+def weekly_product_sentiment(df: DataFrame, product_col: str = "product_id", pred_col: str = PRED,
+                             ts_col: str = TS) -> DataFrame:
+    """Per product and UTC week (starting Monday): scored rows, negative share, and the change
+    from the product's previous week with scored rows.
+
+    The lag runs over the weekly aggregate, one small partition per product.
+    """
+    p = F.col(pred_col)
+    base = df.where(F.col(product_col).isNotNull() & F.col(ts_col).isNotNull() & p.isin(0, 1, 2))
+    week = F.date_trunc("week", F.to_timestamp(utc_day_of_timestamp(ts_col))).cast("date").cast("string")
+    weekly = base.groupBy(product_col, week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(p == 0).alias("n_negative")
+    ).withColumn("negative_share", (F.col("n_negative") / F.col("n_scored")).cast("double"))
+    w = Window.partitionBy(product_col).orderBy("week")
+    return weekly.withColumn("share_change", F.col("negative_share") - F.lag("negative_share").over(w))

@@ -98,3 +98,13 @@ def export_predictions_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     export_lines(predictions(spark, data_dir)).write.mode("errorifexists").text(out)
     lines = spark.read.text(out)
     return lines.select(F.get_json_object("value", "$._id").alias("_id"), F.col("value").alias("line"))
+
+
+def rating_sentiment_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: how often the predicted sentiment contradicts the star rating."""
+    return reports.rating_disagreement(predictions(spark, data_dir))
+
+
+def weekly_product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and week: negative share of scored predictions and its week-on-week change."""
+    return reports.weekly_product_sentiment(predictions(spark, data_dir))

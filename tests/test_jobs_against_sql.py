@@ -43,6 +43,8 @@ CASES = [
     (report_jobs.rolling_sentiment_7d, ref.load("rolling_sentiment"), False),
     (report_jobs.dedupe_prediction_store, ref.load("deduplicated_store"), False),
     (stream_jobs.stream_store_predictions, ref.load("prediction_store"), False),
+    (report_jobs.rating_sentiment_disagreement, ref.load("rating_disagreement"), False),
+    (report_jobs.weekly_product_sentiment, ref.load("weekly_product_sentiment"), False),
     (stream_jobs.live_class_counts, ref.load("class_counts"), False),
     (stream_jobs.live_daily_sentiment, ref.load("daily_sentiment"), False),
     (stream_jobs.stream_running_accuracy, ref.load("prediction_accuracy"), False),
@@ -54,3 +56,15 @@ CASES = [
 def test_job_matches_sql(spark, request, job, sql, ordered, folder):
     data_dir = request.getfixturevalue("sf001" if folder == "sf0.001" else "odd")
     assert_same(job(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+def test_nested_daily_counts_pivot_to_the_daily_report(spark, odd):
+    from sentiflow.operators import reports
+    from sentiflow.plans.inputs import predictions
+
+    docs = predictions(spark, odd)
+    pivoted = reports.nested_to_daily(reports.daily_nested_counts(docs))
+    direct = reports.daily_sentiment(docs)
+    assert sorted(pivoted.collect(), key=str) == sorted(direct.collect(), key=str)
+    total = reports.daily_nested_counts(docs).selectExpr("aggregate(sentiments, 0L, (a, s) -> a + s.count) AS n")
+    assert total.groupBy().sum("n").first()[0] == docs.count()
