@@ -81,3 +81,73 @@ SELECT token, doc_freq AS approx_doc_freq
 FROM counts
 WHERE doc_freq >= 0.005 * (SELECT count(*) FROM docs)
 """
+
+
+# Filtered words of each distinct labelled (or non-null) text, one row per word occurrence.
+def _word_rows(where: str) -> str:
+    return f"""
+words AS (
+  SELECT reviewText, unnest(list_filter({_TOKENS},
+                     lambda t: NOT list_contains({_sql_list(ENGLISH_STOP_WORDS)}, t))) AS token
+  FROM (SELECT DISTINCT reviewText FROM review_corpus WHERE {where})),"""
+
+
+# MurmurHash3 (x86, 32-bit, seed 42) of a word's UTF-8 bytes as a signed int, modulo 10,000,
+# written with 64-bit integer arithmetic: blocks of four little-endian bytes, then the tail.
+_BUCKETS = """
+hx AS (SELECT DISTINCT token, hex(encode(token)) AS h, octet_length(encode(token)) AS n FROM words),
+blocks AS (
+  SELECT token, n, list_transform(range(n // 4 + 1), lambda i:
+           (CAST(('0x0' || substr(h, 8 * i + 7, 2) || substr(h, 8 * i + 5, 2)
+                         || substr(h, 8 * i + 3, 2) || substr(h, 8 * i + 1, 2)) AS BIGINT)::HUGEINT
+            * 3432918353) % 4294967296) AS k1
+  FROM hx),
+mixed AS (
+  SELECT token, n, list_transform(k1, lambda x: ((x * 32768) % 4294967296 + x // 131072) * 461845907 % 4294967296) AS k
+  FROM blocks),
+folded AS (
+  SELECT token, xor(xor(list_reduce([42::HUGEINT] || k[1:n // 4], lambda s, x:
+           ((xor(s, x) * 8192 % 4294967296 + xor(s, x) // 524288) * 5 + 3864292196) % 4294967296),
+           k[n // 4 + 1]), n::HUGEINT) AS h1
+  FROM mixed),
+f1 AS (SELECT token, xor(h1, h1 >> 16) * 2246822507 % 4294967296 AS h2 FROM folded),
+f2 AS (SELECT token, xor(h2, h2 >> 13) * 3266489909 % 4294967296 AS h3 FROM f1),
+f3 AS (SELECT token, xor(h3, h3 >> 16) AS h FROM f2),
+buckets AS (
+  SELECT token, CAST(((h - CASE WHEN h >= 2147483648 THEN 4294967296 ELSE 0 END) % 10000 + 10000) % 10000
+                     AS INTEGER) AS bucket
+  FROM f3),"""
+
+_LABELLED = "reviewText IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)"
+
+HASHED_TF_SQL = f"""
+WITH {_word_rows("reviewText IS NOT NULL")}{_BUCKETS}
+tf AS (SELECT w.reviewText, b.bucket, count(*) AS n FROM words w JOIN buckets b USING (token)
+       GROUP BY w.reviewText, b.bucket)
+SELECT reviewText, bucket, CAST(n AS DOUBLE) AS tf FROM tf
+"""
+
+IDF_SQL = f"""
+WITH {_word_rows(_LABELLED)}{_BUCKETS}
+docs AS (SELECT count(*) AS n FROM review_corpus WHERE {_LABELLED}),
+per_text AS (SELECT DISTINCT w.reviewText, b.bucket FROM words w JOIN buckets b USING (token)),
+copies AS (SELECT reviewText, count(*) AS c FROM review_corpus WHERE {_LABELLED} GROUP BY reviewText),
+df AS (SELECT p.bucket, sum(c.c) AS doc_freq FROM per_text p JOIN copies c USING (reviewText) GROUP BY p.bucket),
+all_buckets AS (SELECT CAST(range AS INTEGER) AS bucket FROM range(10000))
+SELECT a.bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq,
+       ln(((SELECT n FROM docs) + 1.0) / (coalesce(df.doc_freq, 0) + 1.0)) AS idf
+FROM all_buckets a LEFT JOIN df USING (bucket)
+"""
+
+TFIDF_SQL = f"""
+WITH {_word_rows(_LABELLED)}{_BUCKETS}
+docs AS (SELECT count(*) AS n FROM review_corpus WHERE {_LABELLED}),
+tf AS (SELECT w.reviewText, b.bucket, count(*) AS n FROM words w JOIN buckets b USING (token)
+       GROUP BY w.reviewText, b.bucket),
+per_text AS (SELECT DISTINCT w.reviewText, b.bucket FROM words w JOIN buckets b USING (token)),
+copies AS (SELECT reviewText, count(*) AS c FROM review_corpus WHERE {_LABELLED} GROUP BY reviewText),
+df AS (SELECT p.bucket, sum(c.c) AS doc_freq FROM per_text p JOIN copies c USING (reviewText) GROUP BY p.bucket)
+SELECT tf.reviewText, tf.bucket, CAST(tf.n AS DOUBLE) AS tf,
+       tf.n * ln(((SELECT n FROM docs) + 1.0) / (df.doc_freq + 1.0)) AS weight
+FROM tf JOIN df USING (bucket)
+"""

@@ -27,6 +27,9 @@ CASES = [
     (corpus_jobs.top_terms_per_class, ref.TOP_TERMS_SQL, False),
     (corpus_jobs.review_length_by_class, ref.REVIEW_LENGTH_SQL, False),
     (corpus_jobs.frequent_terms_approx, ref.FREQUENT_TERMS_SQL, False),
+    (corpus_jobs.hashed_term_frequency, ref.HASHED_TF_SQL, False),
+    (corpus_jobs.fit_idf, ref.IDF_SQL, False),
+    (corpus_jobs.tfidf_features, ref.TFIDF_SQL, False),
     (feed_jobs.feed_offset_audit, ref.load("offset_audit"), False),
     (report_jobs.report_class_counts, ref.load("class_counts"), False),
     (report_jobs.report_overall_sentiment, ref.load("overall_sentiment"), True),
