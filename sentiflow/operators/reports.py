@@ -53,14 +53,12 @@ def daily_class_counts(df: DataFrame, ts_col: str = TS, pred_col: str = PRED) ->
 def daily_nested_counts(df: DataFrame, ts_col: str = TS, pred_col: str = PRED) -> DataFrame:
     """Per day, its class counts nested as ``array<struct<sentiment, count>>``.
 
-    The inner list holds one element per class value present that day, so it is small.
+    The inner list holds one element per class value present that day, so it is small; it is
+    sorted by class (null first) so that equal inputs give equal arrays.
     """
     long = daily_class_counts(df, ts_col, pred_col)
-    return long.groupBy("date").agg(
-        F.collect_list(F.struct(F.col("predicted_sentiment").alias("sentiment"), F.col("count").alias("count"))).alias(
-            "sentiments"
-        )
-    )
+    pairs = F.collect_list(F.struct(F.col("predicted_sentiment").alias("sentiment"), F.col("count").alias("count")))
+    return long.groupBy("date").agg(F.sort_array(pairs).alias("sentiments"))
 
 
 def daily_sentiment(df: DataFrame, ts_col: str = TS, pred_col: str = PRED) -> DataFrame:

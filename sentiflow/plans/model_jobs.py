@@ -127,11 +127,6 @@ def train_validation_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 tuning candidates, numbered in ascending (num_features, reg_param, elastic_net)."""
-    return tuning.param_grid_table(spark)
-
-
 def evaluate_held_out_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the saved tuned model on test1 and test2."""
     fitted = load_tuned_model(spark, data_dir)

@@ -35,6 +35,7 @@ CASES = [
     (report_jobs.report_overall_sentiment, ref.load("overall_sentiment"), True),
     (report_jobs.report_daily_sentiment, ref.load("daily_sentiment"), True),
     (report_jobs.daily_class_counts, ref.load("daily_class_counts"), False),
+    (report_jobs.daily_nested_counts, ref.load("daily_nested_counts"), False),
     (report_jobs.sentiment_share, ref.load("sentiment_share"), False),
     (report_jobs.model_accuracy, ref.load("prediction_accuracy"), False),
     (report_jobs.confusion_matrix, ref.load("confusion_matrix"), False),
