@@ -61,8 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             "models and written tables there."
         )
     root = tempfile.mkdtemp(prefix="sentiflow-")
-    spark.conf.set(_CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(_CHECKPOINT_CONF, root)
+    except Exception:
+        return root
     return spark.conf.get(_CHECKPOINT_CONF).rstrip("/")
 
 
