@@ -216,3 +216,10 @@ def test_stream_scoring_equals_batch_and_restart_adds_nothing(spark, odd, small_
     assert routed_rejects.count() == rejects.count()
     assert routed_rejects.where(F.col("value").isNull() & (F.col("reason") != "empty")).count() == 0
     assert stored.where(F.col("prediction_timestamp") > F.lit(dt.datetime(2020, 1, 1))).count() == stored.count()
+
+
+def test_console_sink_runs_as_its_own_query(spark, odd, capsys):
+    work = _scratch()
+    src = stream_parquet(spark, f"{odd}/prediction_log.parquet", PREDICTION_SCHEMA)
+    query = run_available_now(feed_streams.console_stream(src.select("_id", "predicted_sentiment"), f"{work}/ck", 3))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == predictions(spark, odd).count()
