@@ -101,8 +101,8 @@ def prediction_column(model: PipelineModel) -> str:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline; replaces what is at ``path``."""
-    model.write().overwrite().save(path)
+    """Persist the fitted pipeline to a new folder (an existing one is an error, not replaced)."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

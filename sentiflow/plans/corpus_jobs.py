@@ -54,7 +54,7 @@ def dedupe_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as JSON lines to a fresh folder and read it back with the declared schema."""
     out = fresh_dir(spark, "corpus_jsonl")
-    write_jsonl(corpus(spark, data_dir), out, mode="overwrite")
+    write_jsonl(corpus(spark, data_dir), out)
     return read_jsonl(spark, out, REVIEW_SCHEMA)
 
 
@@ -67,7 +67,7 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = labelled.observe(
         obs, *[F.count_if(F.col("split") == name).alias(name) for name in split.SPLIT_NAMES]
     )
-    write_jsonl(observed, out, partition_by=["split"], mode="overwrite")
+    write_jsonl(observed, out, partition_by=["split"])
     log.info("split row counts: %s", obs.get)
     schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("split", T.StringType())])
     return read_jsonl(spark, out, schema)

@@ -17,8 +17,11 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType = REVIEW_SCHEM
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write JSON lines, replacing the target folder; null fields are omitted from each line."""
+                mode: str = "errorifexists") -> None:
+    """Write JSON lines to a new folder; null fields are omitted from each line.
+
+    Jobs replace earlier output by writing to a fresh folder, never by deleting the old one.
+    """
     writer = df.write.mode(mode).option("encoding", "UTF-8")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
