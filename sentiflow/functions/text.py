@@ -21,8 +21,3 @@ def is_blank(text: str | Column) -> Column:
 def strip_whitespace(text: str | Column) -> Column:
     """Remove ASCII whitespace from both ends (``trim`` alone removes only spaces)."""
     return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-
-
-def char_count(text: str | Column) -> Column:
-    """Length in Unicode code points."""
-    return F.char_length(_col(text))

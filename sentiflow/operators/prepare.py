@@ -11,10 +11,6 @@ from sentiflow.functions.text import is_blank
 from sentiflow.schemas import REVIEW_FIELDS
 
 
-def with_label(df: DataFrame, rating: str = "overall", out: str = "label") -> DataFrame:
-    return df.withColumn(out, training_label(rating))
-
-
 def prepare_training(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep text and rating, derive the label and drop rows lacking text or label.
 
