@@ -78,3 +78,14 @@ def test_top_negative_products_ranks_and_thresholds(spark):
     top = [(r.rank, r.product_id, r.n_scored) for r in reports.top_negative_products(docs).orderBy("rank").collect()]
     assert top == [(1, "A", 20), (2, "D", 20), (3, "B", 25)]
     assert reports.top_negative_products(docs.where(F.lit(False))).count() == 0
+
+
+def test_daily_counts_sum_to_the_overall_counts(spark, odd):
+    from sentiflow.plans.inputs import predictions
+
+    docs = predictions(spark, odd)
+    overall = {r.predicted_sentiment: r["count"] for r in reports.class_counts(docs).collect()}
+    daily = reports.daily_sentiment(docs).agg(F.sum("negative"), F.sum("neutral"), F.sum("positive")).first()
+    assert tuple(daily) == (overall.get(0.0, 0), overall.get(1.0, 0), overall.get(2.0, 0))
+    long = reports.daily_class_counts(docs).groupBy("predicted_sentiment").agg(F.sum("count").alias("n"))
+    assert {r.predicted_sentiment: r.n for r in long.collect()} == overall
