@@ -75,3 +75,20 @@ def running_accuracy(predictions: DataFrame, state_root: str, checkpoint: str) -
         "accuracy", F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows")).cast("double")
     )
     return _publish_complete(result, state_root, checkpoint)
+
+
+def live_product_sentiment(predictions: DataFrame, state_root: str, checkpoint: str) -> DataStreamWriter:
+    """Running per-product row and class counts, for a product dashboard.
+
+    The state holds one row per product, so it grows with the catalogue, not with the reviews.
+    Each micro-batch publishes the whole table; for a catalogue of millions, an update-mode
+    query into a merge-capable table would publish only the products that changed.
+    """
+    p = F.col("predicted_sentiment")
+    per_product = predictions.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(p == 0).alias("n_negative"),
+        F.count_if(p == 1).alias("n_neutral"),
+        F.count_if(p == 2).alias("n_positive"),
+    )
+    return _publish_complete(per_product, state_root, checkpoint)

@@ -52,6 +52,7 @@ CASES = [
     (stream_jobs.live_class_counts, ref.load("class_counts"), False),
     (stream_jobs.live_daily_sentiment, ref.load("daily_sentiment"), False),
     (stream_jobs.stream_running_accuracy, ref.load("prediction_accuracy"), False),
+    (stream_jobs.live_product_sentiment, ref.load("product_class_counts"), False),
 ]
 
 
