@@ -1,8 +1,8 @@
 """Rating -> class label codings and class names.
 
-One coding is used throughout: 0 negative, 1 neutral, 2 positive.  The alternative coding the
-original streaming job used (1 positive, 2 neutral, with a null rating falling into 2) is kept as
-``stream_label`` for compatibility with models trained that way.
+One coding is used throughout: 0 negative, 1 neutral, 2 positive.  An alternative stream coding
+(1 positive, 2 neutral, with a null rating falling into 2) is kept as ``stream_label`` for models
+trained with it.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def training_label(rating: str | Column = "overall") -> Column:
 
 
 def stream_label(rating: str | Column = "overall") -> Column:
-    """The original stream job's coding: 1.0 above 3, 0.0 below 3, otherwise 2.0 (null included)."""
+    """The alternative stream coding: 1.0 above 3, 0.0 below 3, otherwise 2.0 (null included)."""
     r = _col(rating)
     return F.when(r > 3.0, F.lit(1.0)).when(r < 3.0, F.lit(0.0)).otherwise(F.lit(2.0))
 

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 NUM_FEATURES = 10_000
 
-# The 181 English stop words saved with the original model (Spark's default English list),
-# in their saved order; negations (no, nor, not) are among them.
+# The 181 English stop words the model removes (Spark's default English list), in order;
+# negations (no, nor, not) are among them.
 ENGLISH_STOP_WORDS = [
     "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
     "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its",

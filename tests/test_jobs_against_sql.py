@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from sentiflow.plans import corpus_jobs, feed_jobs, report_jobs, stream_jobs
-from sentiflow.plans import reference_sql as ref
+from sentiflow.plans import duckdb_sql as ref
 
 CASES = [
     (corpus_jobs.prepare_training_rows, ref.load("training_rows"), False),
