@@ -17,10 +17,12 @@ def spread(df: DataFrame) -> DataFrame:
     tokenizer pass and optimizer iteration in one task.  Inputs that already have enough
     partitions (any large table) pass through unchanged, without a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
