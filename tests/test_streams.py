@@ -223,3 +223,33 @@ def test_console_sink_runs_as_its_own_query(spark, odd, capsys):
     src = stream_parquet(spark, f"{odd}/prediction_log.parquet", PREDICTION_SCHEMA)
     query = run_available_now(feed_streams.console_stream(src.select("_id", "predicted_sentiment"), f"{work}/ck", 3))
     assert sum(p["numInputRows"] for p in query.recentProgress) == predictions(spark, odd).count()
+
+
+def test_archive_and_vetting_resume_without_gaps_or_repeats(spark, odd):
+    work = _scratch()
+    messages_all = feed(spark, odd)
+    first, second = messages_all.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{work}/in/a")
+
+    def run():
+        src = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+        run_available_now(feed_streams.archive_stream(src, f"{work}/archive", f"{work}/index", f"{work}/skipped",
+                                                      f"{work}/ck_archive"))
+        src = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+        run_available_now(feed_streams.decode_and_reject_stream(src, f"{work}/ok", f"{work}/bad", f"{work}/ck_vet"))
+
+    run()
+    second.write.parquet(f"{work}/in/b")
+    run()
+    total = messages_all.count()
+    index = store.read_batches(spark, f"{work}/index")
+    skipped = store.read_batches(spark, f"{work}/skipped")
+    keys = [(r.source_partition, r.source_offset) for r in index.select("source_partition", "source_offset").union(
+        skipped.select("source_partition", "source_offset")).collect()]
+    assert len(keys) == total and len(set(keys)) == total
+    ok = store.read_batches(spark, f"{work}/ok")
+    bad = store.read_batches(spark, f"{work}/bad")
+    vetted = [(r.source_partition, r.source_offset) for r in ok.select("source_partition", "source_offset").union(
+        bad.select("source_partition", "source_offset")).collect()]
+    assert len(vetted) == total and len(set(vetted)) == total
+    assert len(store.committed_batches(spark, f"{work}/ok")) == 2
