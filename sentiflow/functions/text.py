@@ -18,6 +18,10 @@ def is_blank(text: str | Column) -> Column:
     return _col(text).rlike(f"^{WHITESPACE_CLASS}*$")
 
 
+# The same six characters, as a trim set.
+WHITESPACE_CHARS = " \t\n\r\f\x0b"
+
+
 def strip_whitespace(text: str | Column) -> Column:
     """Remove ASCII whitespace from both ends (``trim`` alone removes only spaces)."""
-    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(text), F.lit(WHITESPACE_CHARS))
