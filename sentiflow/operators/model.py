@@ -87,11 +87,12 @@ def score(model: PipelineModel, df: DataFrame, prediction_col: str = "prediction
     """
     scored = model.transform(df.where(F.col(text_col).isNotNull()))
     if probabilities:
+        # ``get`` gives null for a class the model never saw, rather than failing.
         p = vector_to_array("probability")
         scored = (
-            scored.withColumn("prob_negative", p[0])
-            .withColumn("prob_neutral", p[1])
-            .withColumn("prob_positive", p[2])
+            scored.withColumn("prob_negative", F.get(p, 0))
+            .withColumn("prob_neutral", F.get(p, 1))
+            .withColumn("prob_positive", F.get(p, 2))
         )
     return scored.drop(*[c for c in _STAGE_OUTPUTS if c in scored.columns])
 

@@ -92,3 +92,43 @@ def test_near_duplicate_groups_are_linear_not_quadratic(spark):
     n = pairs.count()
     assert 0 < n <= 40 * 10
     assert pairs.where(F.col("text_a") == F.col("text_b")).count() == 0
+
+
+def _records(spark, rows):
+    from sentiflow.schemas import REVIEW_SCHEMA
+
+    full = [(rid, asin, None, helpful, text, rating, None, secs, None) for rid, asin, helpful, text, rating, secs in rows]
+    return spark.createDataFrame(full, REVIEW_SCHEMA)
+
+
+def test_texts_shared_by_reviewers_on_built_rows(spark):
+    # Made-up review records for the test.
+    rows = [
+        ("R1", "P1", None, "Same words here", 5.0, 0),
+        ("R2", "P2", None, "Same words here", 5.0, 0),
+        ("R2", "P2", None, "Same words here", 5.0, 0),
+        (None, "P3", None, "Same words here", 4.0, 0),
+        ("R1", "P1", None, "same words here", 5.0, 0),
+        ("R3", "P1", None, " \t", 1.0, 0),
+        ("R4", "P1", None, " \t", 1.0, 0),
+        ("R5", "P9", None, "Only one reviewer", 3.0, 0),
+        ("R5", "P8", None, "Only one reviewer", 3.0, 0),
+    ]
+    got = [tuple(r) for r in corpus_stats.texts_shared_by_reviewers(_records(spark, rows)).collect()]
+    assert got == [("Same words here", 2, 3, 4)]
+
+
+def test_helpfulness_counts_only_well_formed_votes(spark):
+    # Made-up review records for the test.
+    rows = [
+        ("R1", "P1", [2, 4], "a", 5.0, 0),
+        ("R2", "P1", [1, 0], "b", 5.0, 0),
+        ("R3", "P1", [1, None], "c", 5.0, 0),
+        ("R4", "P1", [1, 2, 3], "d", 5.0, 0),
+        ("R5", "P1", None, "e", 5.0, 0),
+        ("R6", "P1", [3, 3], "f", 1.0, 0),
+        ("R7", "P1", [5], "g", 5.0, 0),
+        ("R8", "P1", [], "h", 5.0, 0),
+    ]
+    got = {r.label: tuple(r)[1:] for r in corpus_stats.helpfulness_by_class(_records(spark, rows)).collect()}
+    assert got == {2: (7, 1, 2, 4, 0.5), 0: (1, 1, 3, 3, 1.0)}
