@@ -12,7 +12,7 @@ from sentiflow.operators import corpus_stats, features, near_duplicates, prepare
 from sentiflow.operators.messages import publish_values
 from sentiflow.plans.inputs import corpus
 from sentiflow.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
-from sentiflow.session import fresh_dir
+from sentiflow.session import fresh_dir, write_report
 from sentiflow.sources.jsonl import read_jsonl, write_jsonl
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,7 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         obs, *[F.count_if(F.col("split") == name).alias(name) for name in split.SPLIT_NAMES]
     )
     write_jsonl(observed, out, partition_by=["split"])
+    write_report(spark, out, {"rows_per_split": obs.get})
     log.info("split row counts: %s", obs.get)
     schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("split", T.StringType())])
     return read_jsonl(spark, out, schema)
@@ -188,5 +189,6 @@ def publish_reviews_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = Observation("published")
     values = publish_values(corpus(spark, data_dir)).observe(obs, F.count(F.lit(1)).alias("sent"))
     values.write.mode("errorifexists").text(out)
+    write_report(spark, out, {"messages_sent": obs.get.get("sent")})
     log.info("messages sent: %s", obs.get.get("sent"))
     return spark.read.text(out).select(F.col("value").cast("string"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentiflow.operators import evaluation, model, prepare, split, tuning
 from sentiflow.operators.model import BASELINE, TUNED_WINNER
 from sentiflow.plans.inputs import corpus
-from sentiflow.session import fingerprint, shared_dir
+from sentiflow.session import fingerprint, shared_dir, write_report
 from sentiflow.sources.store import latest_version, mark_committed, new_version_path
 from sentiflow.sources.tables import CORPUS, table_path
 
@@ -83,8 +83,12 @@ def _tune(spark: SparkSession, data_dir: str, grid=None):
     train = prepare.prepare_training(train, keep=["fold"])
     result = tuning.cross_validate(train, grid, num_folds=3, fold_col="fold", parallelism=4)
     path = save_version(spark, result.model, data_dir, "tuned")
-    test1 = held_out_rows(spark, data_dir, "test1")
-    log.info("tuned model test1 accuracy: %s", tuning.accuracy_of(result.model, test1))
+    test1_accuracy = tuning.accuracy_of(result.model, held_out_rows(spark, data_dir, "test1"))
+    best = result.grid[result.best]
+    write_report(spark, path, {"test1_accuracy": test1_accuracy, "num_features": best.num_features,
+                               "reg_param": best.reg_param, "elastic_net_param": best.elastic_net_param,
+                               "mean_cv_accuracy": result.mean_accuracy[result.best]})
+    log.info("tuned model test1 accuracy: %s", test1_accuracy)
     return result, path
 
 
@@ -115,9 +119,11 @@ def train_validation_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     train = held_out_rows(spark, data_dir, "train", names)
     validation = held_out_rows(spark, data_dir, "validation", names)
     result = tuning.tune_on_validation(train, validation, parallelism=4)
-    save_version(spark, result.model, data_dir, "validation_tuned")
-    log.info("validation-tuned model test accuracy: %s",
-             tuning.accuracy_of(result.model, held_out_rows(spark, data_dir, "test", names)))
+    path = save_version(spark, result.model, data_dir, "validation_tuned")
+    test_accuracy = tuning.accuracy_of(result.model, held_out_rows(spark, data_dir, "test", names))
+    write_report(spark, path, {"test_accuracy": test_accuracy, "candidate": result.best,
+                               "val_accuracy": result.val_accuracy[result.best]})
+    log.info("validation-tuned model test accuracy: %s", test_accuracy)
     rows = [
         (i, s.num_features, float(s.reg_param), float(s.elastic_net_param), float(acc), i == result.best)
         for i, (s, acc) in enumerate(zip(result.grid, result.val_accuracy))

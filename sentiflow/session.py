@@ -119,6 +119,19 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_report(spark: SparkSession, folder: str, report: dict) -> str:
+    """Write a job's small summary (counts, accuracies) as ``_REPORT.json`` in its output folder.
+
+    Spark's readers skip files whose names start with an underscore, so the folder still reads
+    as data.
+    """
+    import json
+
+    path = f"{folder.rstrip('/')}/_REPORT.json"
+    write_text_file(spark, path, json.dumps(report, sort_keys=True, default=str))
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short id of a file or folder's content: its path, total size and latest change time."""
     fs, p = _fs_and_path(spark, path)
