@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow import __version__
 from sentiflow.operators import evaluation, model, prepare, split, tuning
 from sentiflow.operators.model import BASELINE, TUNED_WINNER
 from sentiflow.plans.inputs import corpus
@@ -28,7 +29,9 @@ _TUNE_LOCK = threading.Lock()
 
 
 def _registry(spark: SparkSession, data_dir: str, name: str) -> str:
-    return shared_dir(spark, "models", f"{name}-{fingerprint(spark, table_path(data_dir, CORPUS))}")
+    """Where versions of model ``name`` for this corpus live; a new release starts a new folder."""
+    key = f"{name}-{__version__}-{fingerprint(spark, table_path(data_dir, CORPUS))}"
+    return shared_dir(spark, "models", key)
 
 
 def save_version(spark: SparkSession, fitted: PipelineModel, data_dir: str, name: str) -> str:
