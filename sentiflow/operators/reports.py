@@ -225,3 +225,31 @@ def weekly_product_sentiment(df: DataFrame, product_col: str = "product_id", pre
     ).withColumn("negative_share", (F.col("n_negative") / F.col("n_scored")).cast("double"))
     w = Window.partitionBy(product_col).orderBy("week")
     return weekly.withColumn("share_change", F.col("negative_share") - F.lag("negative_share").over(w))
+
+
+def product_daily_negative_alerts(df: DataFrame, lookback_days: int = 7, jump: float = 0.2,
+                                  product_col: str = "product_id", pred_col: str = PRED,
+                                  ts_col: str = TS) -> DataFrame:
+    """Per product and UTC day: the negative share of scored predictions, the product's share over
+    the previous ``lookback_days`` calendar days, and an alert when the day exceeds it by ``jump``.
+
+    The window runs over the product-day aggregate (one small partition per product).
+    """
+    p = F.col(pred_col)
+    base = df.where(F.col(product_col).isNotNull() & F.col(ts_col).isNotNull() & p.isin(0, 1, 2))
+    daily = base.groupBy(product_col, unix_date_of_timestamp(ts_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(p == 0).alias("n_negative")
+    )
+    w = Window.partitionBy(product_col).orderBy("day").rangeBetween(-lookback_days, -1)
+    prior_scored, prior_negative = F.sum("n_scored").over(w), F.sum("n_negative").over(w)
+    share = (F.col("n_negative") / F.col("n_scored")).cast("double")
+    prior_share = F.when(prior_scored > 0, prior_negative / prior_scored).cast("double")
+    return daily.select(
+        product_col,
+        F.date_from_unix_date("day").cast("string").alias("date"),
+        "n_scored",
+        "n_negative",
+        share.alias("negative_share"),
+        prior_share.alias("prior_negative_share"),
+        F.coalesce(share - prior_share >= F.lit(jump), F.lit(False)).alias("alert"),
+    )

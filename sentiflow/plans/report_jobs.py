@@ -108,3 +108,8 @@ def rating_sentiment_disagreement(spark: SparkSession, data_dir: str) -> DataFra
 def weekly_product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and week: negative share of scored predictions and its week-on-week change."""
     return reports.weekly_product_sentiment(predictions(spark, data_dir))
+
+
+def product_daily_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day: negative share against the previous seven days, with an alert flag."""
+    return reports.product_daily_negative_alerts(predictions(spark, data_dir))
