@@ -89,3 +89,20 @@ def test_daily_counts_sum_to_the_overall_counts(spark, odd):
     assert tuple(daily) == (overall.get(0.0, 0), overall.get(1.0, 0), overall.get(2.0, 0))
     long = reports.daily_class_counts(docs).groupBy("predicted_sentiment").agg(F.sum("count").alias("n"))
     assert {r.predicted_sentiment: r.n for r in long.collect()} == overall
+
+
+def test_negative_alerts_compare_with_the_previous_seven_days(spark):
+    def at(day: int) -> dt.datetime:
+        return dt.datetime(2024, 3, day, 9, tzinfo=UTC)
+
+    rows = []
+    # Made-up prediction rows for the test: product P1 is mostly positive, then turns negative.
+    for day, classes in ((1, [2.0, 2.0, 2.0, 0.0]), (5, [2.0, 2.0]), (9, [0.0, 0.0, 2.0]), (20, [0.0])):
+        rows += [(f"{day}-{i}", c, 5.0, at(day), "P1") for i, c in enumerate(classes)]
+    full = [(i, None, prod, None, None, None, r, None, p, t) for i, p, r, t, prod in rows]
+    out = {r.date: (r.n_scored, r.negative_share, r.prior_negative_share, r.alert)
+           for r in reports.product_daily_negative_alerts(spark.createDataFrame(full, PREDICTION_SCHEMA)).collect()}
+    assert out["2024-03-01"] == (4, 0.25, None, False)
+    assert out["2024-03-05"] == (2, 0.0, 0.25, False)
+    assert out["2024-03-09"][:3] == (3, 2 / 3, 0.0) and out["2024-03-09"][3] is True
+    assert out["2024-03-20"] == (1, 1.0, None, False)
