@@ -15,7 +15,7 @@ def _col(c: str | Column) -> Column:
 
 def is_blank(text: str | Column) -> Column:
     """True for an empty string or one made only of ASCII whitespace; null for null."""
-    return _col(text).rlike(f"^{WHITESPACE_CLASS}*$")
+    return _col(text).rlike(f"^{WHITESPACE_CLASS}*\\z")
 
 
 # The same six characters, as a trim set.

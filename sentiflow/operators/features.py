@@ -12,7 +12,6 @@ from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 NUM_FEATURES = 10_000
 
@@ -37,16 +36,6 @@ ENGLISH_STOP_WORDS = [
     "ought", "that's", "there's", "what's", "when's", "where's", "who's", "why's", "would",
 ]
 
-_SPARSE = T.StructType(
-    [
-        T.StructField("type", T.ByteType()),
-        T.StructField("size", T.IntegerType()),
-        T.StructField("indices", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
 def tokenizer(input_col: str = "reviewText", output_col: str = "words") -> Tokenizer:
     """Lower-case, then split at every single whitespace character; punctuation stays."""
     return Tokenizer(inputCol=input_col, outputCol=output_col)
@@ -88,9 +77,8 @@ def filtered_words(df: DataFrame, text_col: str = "reviewText", out: str = "filt
 
 def sparse_entries(vector_col: str) -> F.Column:
     """A vector column as ``array<struct<bucket:int, value:double>>`` of its non-zero entries."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                         T.StructType([T.StructField("v", _SPARSE)]))
-    return F.arrays_zip(parsed["v"]["indices"].alias("bucket"), parsed["v"]["values"].alias("value"))
+    parsed = F.unwrap_udt(vector_col)
+    return F.arrays_zip(parsed["indices"].alias("bucket"), parsed["values"].alias("value"))
 
 
 def explode_vector(df: DataFrame, vector_col: str, keep: list[str],

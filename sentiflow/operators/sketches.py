@@ -1,9 +1,4 @@
-"""Bounded-memory summaries: frequent words via Spark's frequent-items sketch.
-
-``DataFrame.stat.freqItems`` keeps at most 1/support counters per task and merges them, so
-every word above the support survives (false positives allowed).  The surviving candidates,
-at most 1/support words, are then counted exactly in one more pass with a broadcast semi-join.
-"""
+"""Frequent words of the corpus, counted exactly."""
 
 from __future__ import annotations
 
@@ -13,27 +8,14 @@ from pyspark.sql import functions as F
 from sentiflow.operators.features import filtered_words
 
 
-def frequent_terms(df: DataFrame, min_share: float = 0.005, candidate_share: float = 0.004,
-                   text_col: str = "reviewText") -> DataFrame:
+def frequent_terms(df: DataFrame, min_share: float = 0.005, text_col: str = "reviewText") -> DataFrame:
     """Words in at least ``min_share`` of the documents, with their document frequency.
 
-    Documents are rows with non-null text; a word counts once per document; the empty word is
-    ignored.  ``candidate_share`` (below ``min_share``) sizes the sketch.
+    Documents are rows with non-null text; a word counts once per document; the empty word is ignored.
+    Counts are combined within each task before the shuffle, so a common word reaches the reducer as one
+    row per task.
     """
     docs = filtered_words(df.select(text_col), text_col, "__f").select(F.array_distinct("__f").alias("__w"))
-    pairs = docs.select(F.explode("__w").alias("token")).where(F.col("token") != "")
-    sizes = docs.agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.coalesce(F.sum(F.size(F.array_remove("__w", ""))), F.lit(0)).alias("n_pairs"),
-    ).first()
-    n_docs, n_pairs = int(sizes["n_docs"]), int(sizes["n_pairs"])
-    spark = df.sparkSession
-    if n_docs == 0 or n_pairs == 0:
-        return spark.createDataFrame([], "token string, approx_doc_freq bigint")
-    # A word in candidate_share of documents has this share of (document, word) pairs.
-    pair_support = max(min(candidate_share * n_docs / n_pairs, 1.0), 1e-4)
-    candidates = pairs.stat.freqItems(["token"], pair_support).select(F.explode("token_freqItems").alias("token"))
-    counted = pairs.join(F.broadcast(candidates), "token", "left_semi").groupBy("token").agg(
-        F.count(F.lit(1)).alias("approx_doc_freq")
-    )
-    return counted.where(F.col("approx_doc_freq") >= F.lit(min_share * n_docs))
+    n_docs = df.where(F.col(text_col).isNotNull()).count()
+    counts = docs.select(F.explode("__w").alias("token")).where(F.col("token") != "").groupBy("token")
+    return counts.agg(F.count(F.lit(1)).alias("approx_doc_freq")).where(F.col("approx_doc_freq") >= F.lit(min_share * n_docs))

@@ -173,7 +173,7 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words in at least 0.5% of texts, found with a bounded frequent-items sketch."""
+    """Words in at least 0.5% of texts, with the number of texts that hold them."""
     return sketches.frequent_terms(corpus(spark, data_dir))
 
 

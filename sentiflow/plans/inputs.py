@@ -10,19 +10,17 @@ from sentiflow.session import prepare_session
 from sentiflow.sources.tables import CORPUS, FEED, PREDICTIONS, SEEDS, read_table
 
 
+#: Session setting: partitions to deal text tables into after reading.  Unset, they stay as their files give them.
+INPUT_PARTITIONS = "sentiflow.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before text-heavy work.
+    """Deal a table into the number of partitions that the session asks for, if it asks for one.
 
-    A table stored as a few large row groups reads as a few partitions, which would run every
-    tokenizer pass and optimizer iteration in one task.  Inputs that already have enough
-    partitions (any large table) pass through unchanged, without a shuffle.
+    Useful where a table comes as one large row group, which otherwise is a single task for every pass.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if partitions < target else df
+    wanted = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

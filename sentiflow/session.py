@@ -109,6 +109,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist), in one call."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file through the Hadoop file system (used for markers and notes)."""
     fs, p = _fs_and_path(spark, path)

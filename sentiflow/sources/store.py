@@ -2,8 +2,9 @@
 
 Jobs never delete or overwrite earlier output.  A "replacement" writes a new version folder and
 marks it committed once Spark's job commit has finished; readers take the newest committed
-version.  Micro-batch sinks write one folder per batch id and skip a batch id whose folder is
-already committed, so a retried or replayed batch adds nothing.
+version.  Micro-batch sinks write each attempt at a batch to a folder of its own, and then name
+that attempt in the store's commit folder.  Readers see committed attempts only, so a batch that
+stopped half-way and runs again replaces what it had written, and a committed one adds nothing.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentiflow.session import list_dirs, path_exists, write_text_file
+from sentiflow.session import list_dirs, list_files, path_exists, write_text_file
 
 COMMITTED = "_COMMITTED"
+#: Folder of a micro-batch store with one empty file per committed batch, named ``<batch id>.<attempt>``.
+COMMITS = "_commits"
 
 
 def new_version_path(root: str) -> str:
@@ -56,45 +59,48 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _commits(spark: SparkSession, root: str) -> dict[int, str]:
+    """By committed batch id, the folder of the attempt that counts; one listing, however many batches."""
+    names = (name.partition(".") for name in list_files(spark, f"{root.rstrip('/')}/{COMMITS}"))
+    return {int(batch): f"{batch_path(root, int(batch))}/{attempt}" for batch, _, attempt in names if attempt}
+
+
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write one micro-batch's rows to its own folder unless that batch id is already committed.
+    """Write one micro-batch's rows unless that batch id is already committed; True when rows were written.
 
-    Returns True when rows were written.  Structured Streaming replays a batch id with the same
-    input after a failure, so skipping a committed id makes the sink idempotent.
+    Structured Streaming replays a batch id with the same input after a failure.  What an attempt wrote
+    before it stopped stays invisible, because only the attempt that finished is committed.
     """
     spark = df.sparkSession
-    path = batch_path(root, batch_id)
-    if is_committed(spark, path):
+    if batch_id in _commits(spark, root):
         return False
-    df.write.format(fmt).mode("append").save(path)
-    mark_committed(spark, path)
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).mode("errorifexists").save(f"{batch_path(root, batch_id)}/{attempt}")
+    write_text_file(spark, f"{root.rstrip('/')}/{COMMITS}/{batch_id}.{attempt}", "")
     return True
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    ids = []
-    for name in list_dirs(spark, root):
-        if name.startswith("batch_id="):
-            bid = int(name.split("=", 1)[1])
-            if is_committed(spark, batch_path(root, bid)):
-                ids.append(bid)
-    return sorted(ids)
+    return sorted(_commits(spark, root))
 
 
 def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """All committed batch folders under ``root`` as one DataFrame (with a batch_id column)."""
-    ids = committed_batches(spark, root)
-    if not ids:
+    """All committed batches under ``root`` as one DataFrame (with a batch_id column)."""
+    folders = _commits(spark, root)
+    if not folders:
         return None
     reader = spark.read.format(fmt).option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load([batch_path(root, i) for i in ids])
+    return reader.load([folders[i] for i in sorted(folders)])
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    """The rows of one committed batch."""
+    return spark.read.format(fmt).load(_commits(spark, root)[batch_id])
 
 
 def read_latest_batch(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
-    """The newest committed batch folder: the current state of a continuously replaced result."""
+    """The newest committed batch: the current state of a continuously replaced result."""
     ids = committed_batches(spark, root)
-    if not ids:
-        return None
-    return spark.read.format(fmt).load(batch_path(root, ids[-1]))
+    return read_batch(spark, root, ids[-1], fmt) if ids else None

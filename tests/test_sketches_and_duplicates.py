@@ -63,6 +63,28 @@ def test_frequent_terms_match_exact_document_frequencies(spark, sf01):
     assert all(abs(got[w] - freq[w]) <= 0.001 * n for w in got)
 
 
+def test_frequent_terms_of_long_texts_are_complete(spark):
+    # Made-up texts of 150 distinct words out of 20,000, each with three of 300 words that must be reported.
+    df = spark.range(2000).selectExpr(
+        "concat_ws(' ', transform(sequence(1, 147), i -> concat('w', pmod(hash(id, i), 20000))), "
+        "concat('c', id % 100), concat('d', id % 100), concat('e', id % 100)) as reviewText"
+    )
+    got = {r.token: r.approx_doc_freq for r in sketches.frequent_terms(df).collect()}
+    assert {f"{c}{i}" for c in "cde" for i in range(100)} <= got.keys()
+    assert got["c7"] == 20
+
+
+def test_planted_near_duplicates_are_found(spark):
+    # Made-up texts of 40 words, each planted twice with the last word replaced or a word added in front.
+    text = "concat_ws(' ', transform(sequence(1, 40), i -> concat('w', pmod(hash(id, i), 60)))) as t"
+    for others in (0, 2000):
+        base = spark.range(200 + others).selectExpr("id", text)
+        planted = base.where("id < 100").selectExpr("concat(t, 'x') as t").union(base.where("id between 100 and 199").selectExpr("concat('first ', t)"))
+        df = base.select("t").union(planted).toDF("reviewText")
+        found = near_duplicates.near_duplicate_pairs(df).where("jaccard < 1")
+        assert found.count() >= 190
+
+
 def test_near_duplicates_on_built_rows(spark):
     # Made-up review texts for the test: a template with one word changed, and unrelated texts.
     base = "the lid snapped shut and the hinge held firm after a month of daily use in the kitchen"

@@ -73,6 +73,23 @@ def test_replayed_batch_id_adds_nothing(spark):
     assert store.committed_batches(spark, f"{work}/out") == [7, 8]
 
 
+def test_batch_stopped_before_its_commit_is_replaced(spark, monkeypatch):
+    work = _scratch()
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+
+    def stop(*_):
+        raise RuntimeError("stopped between write and commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "write_text_file", stop)
+        with pytest.raises(RuntimeError):
+            store.write_batch_once(rows, f"{work}/out", 3)
+    assert store.read_batches(spark, f"{work}/out") is None
+    assert store.write_batch_once(rows, f"{work}/out", 3) is True
+    assert sorted(r.k for r in store.read_batches(spark, f"{work}/out").collect()) == [1, 2]
+    assert store.read_latest_batch(spark, f"{work}/out").count() == 2
+
+
 def test_live_counts_grow_and_end_at_the_batch_report(spark, odd):
     work = _scratch()
     _write_parts(predictions(spark, odd), f"{work}/in", 3)
@@ -83,7 +100,7 @@ def test_live_counts_grow_and_end_at_the_batch_report(spark, odd):
     previous: dict = {}
     for bid in ids:
         state = {r.predicted_sentiment: r["count"] for r in
-                 spark.read.parquet(store.batch_path(f"{work}/state", bid)).collect()}
+                 store.read_batch(spark, f"{work}/state", bid).collect()}
         assert all(state.get(k, 0) >= v for k, v in previous.items())
         previous = state
     final = {r.predicted_sentiment: r["count"] for r in store.read_latest_batch(spark, f"{work}/state").collect()}
