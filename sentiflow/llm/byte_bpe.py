@@ -15,7 +15,7 @@ import hashlib
 import heapq
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Pieces merged in one replay, which bounds its arrays, and pieces whose ids a
 #: Python worker remembers before it starts anew.
-REPLAYED_PIECES, REMEMBERED_PIECES = 400_000, 1_000_000
+REPLAYED_PIECES, REMEMBERED_PIECES = 400_000, 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,8 +109,11 @@ class Merges:
         return np.where(self.keys[at] == keys, self.ranks[at], -1)
 
 
-def replay_merges(words: list[bytes], merges: Merges) -> list[list[int]]:
-    """Token ids of each word after applying every merge to all words in rank order, leftmost first."""
+def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Apply every merge to all words in rank order, leftmost first.
+
+    Returns the token ids of all words one after another, and how many belong to each word.
+    """
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     firsts = np.cumsum(lengths + 1) - lengths  # one place stays empty before each word
     size = int(lengths.sum()) + len(words) + 2
@@ -155,28 +158,49 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[list[int]]:
         before[1:][before[1:] == at[:-1]] = 0  # that pair already begins at a merged place
         add(np.concatenate((before, at)))
     alive = symbols >= 0
-    ends = np.cumsum(alive)[firsts + lengths - 1].tolist() if len(words) else []
-    ids = symbols[alive].tolist()
-    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+    ends = np.cumsum(alive)[firsts + lengths - 1] if len(words) else np.empty(0, np.int64)
+    return symbols[alive].astype(np.int32), np.diff(ends, prepend=0)
+
+
+class Pieces(dict):
+    """Distinct pieces met so far, numbered in order, with the token ids of each."""
+
+    def __init__(self):
+        self.ids, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+    def merge_new(self, merges: Merges) -> None:
+        new = list(islice(self, len(self.lengths), None))
+        for start in range(0, len(new), REPLAYED_PIECES):
+            ids, lengths = replay_merges([p.encode() for p in new[start : start + REPLAYED_PIECES]], merges)
+            self.ids, self.lengths = np.concatenate((self.ids, ids)), np.concatenate((self.lengths, lengths))
 
 
-#: By vocabulary, the ids of pieces that this Python worker has met.
-_REMEMBERED: dict[str, dict[str, list[int]]] = {}
+#: By vocabulary, the pieces that this Python worker has met.
+_REMEMBERED: dict[str, Pieces] = {}
 
 
-def encode_texts(
-    texts: list[bytes | None], merges: Merges, known: dict[str, list[int]] | None = None
-) -> list[np.ndarray]:
+def encode_texts(texts: list[bytes | None], merges: Merges, known: Pieces | None = None) -> list[np.ndarray]:
     """Token ids of each text; none for a null or empty one.  ``known`` keeps the ids of pieces for later calls."""
-    known = {} if known is None else known
+    known = Pieces() if known is None else known
     if len(known) > REMEMBERED_PIECES:
         known.clear()
-    pieces = [split_pieces((t or b"").decode("utf-8", "replace")) for t in texts]
-    new = [p for p in set(chain.from_iterable(pieces)) if p not in known]
-    for start in range(0, len(new), REPLAYED_PIECES):
-        part = new[start : start + REPLAYED_PIECES]
-        known.update(zip(part, replay_merges([p.encode() for p in part], merges)))
-    return [np.fromiter(chain.from_iterable(map(known.__getitem__, p)), np.int32) for p in pieces]
+        known.__init__()
+    numbers = []
+    for text in texts:
+        pieces = split_pieces((text or b"").decode("utf-8", "replace"))
+        numbers.append(np.fromiter(map(known.__getitem__, pieces), np.int32, len(pieces)))
+    known.merge_new(merges)
+    starts, out = np.cumsum(known.lengths) - known.lengths, []
+    for row in numbers:
+        lengths = known.lengths[row]
+        ends = np.cumsum(lengths)
+        places = np.repeat(starts[row] - ends + lengths, lengths)
+        out.append(known.ids[places + np.arange(len(places))])
+    return out
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -187,7 +211,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     vocabulary, merges = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest(), Merges(ranks)
 
     def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return encode_texts(utf8(batch.column(text)), merges, _REMEMBERED.setdefault(vocabulary, {}))
+        return encode_texts(utf8(batch.column(text)), merges, _REMEMBERED.setdefault(vocabulary, Pieces()))
 
     return with_result(docs, ids, T.ArrayType(T.IntegerType()), compute)
 

@@ -40,7 +40,8 @@ def test_ids_equal_the_librarys_on_odd_and_random_texts(ranks, library):
 
 
 def test_every_token_encodes_to_itself(ranks):
-    assert byte_bpe.replay_merges(list(ranks), byte_bpe.Merges(ranks)) == [[rank] for rank in ranks.values()]
+    ids, lengths = byte_bpe.replay_merges(list(ranks), byte_bpe.Merges(ranks))
+    assert ids.tolist() == list(ranks.values()) and (lengths == 1).all()
 
 
 def test_documents_round_trip(spark, sf001, ranks, library):
