@@ -31,7 +31,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Pieces merged in one replay, which bounds its arrays, and pieces whose ids a
 #: Python worker remembers before it starts anew.
-REPLAYED_PIECES, REMEMBERED_PIECES = 400_000, 500_000
+REPLAYED_PIECES, REMEMBERED_PIECES = 400_000, 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from sentiflow.session import fresh_dir
 
 
+#: Rows whose results are in a Python worker's memory at once.
+RESULT_ROWS = 2000
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -39,7 +43,7 @@ def with_result(df: DataFrame, name: str, kind: T.DataType, compute: Callable[[p
     arrow_kind = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, RESULT_ROWS) for b in batches for i in range(0, b.num_rows, RESULT_ROWS)):
             column = pa.array(compute(batch), type=arrow_kind)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), column], names=names)
 
