@@ -22,9 +22,9 @@ from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
 
 #: Words that are contexts, that contexts serve by name, and whose counts every task holds.
 CONTEXTS, DISHES, COUNTED = 32, 10_000, 200_000
-DISCOUNT, STRENGTH = 0.5, 1.0
+DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, AVERAGED_SWEEPS = 6, 4
-#: Customers seated one at a time; later ones jump to the next new table.
+#: Customers seated one at a time; later ones come in groups.
 SINGLY_SEATED = 32
 END = xxhash.xxh64_intdigest(b" ") - (1 << 63)
 
@@ -82,20 +82,19 @@ def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray) -> np
     """Tables that this many customers of one dish open, one restaurant and dish per element.
 
     ``new`` is the weight of a new table that serves the dish, against the customers seated less the
-    discount for each table.  Beyond the first customers, the time of the next new table is drawn at once.
+    discount for each table.  After the first customers, groups of a twentieth of those seated come at once.
     """
     tables = (customers > 0).astype(np.int64)
     for seated in range(1, min(SINGLY_SEATED, int(customers.max(initial=0)))):
         opens = rng.random(len(customers)) * (seated - DISCOUNT * tables + new) < new
         tables += opens & (seated < customers)
-    active = np.flatnonzero(customers > SINGLY_SEATED)
-    at = np.full(len(active), float(SINGLY_SEATED))
+    seated, active = SINGLY_SEATED, np.flatnonzero(customers > SINGLY_SEATED)
     while len(active):
-        taken = DISCOUNT * tables[active]
-        at = taken + (at - taken) * np.exp(rng.exponential(size=len(active)) / new[active]).clip(max=1e18) + 1
-        inside = at <= customers[active]
-        active, at = active[inside], at[inside]
-        tables[active] += 1
+        group = max(1, seated // 20)
+        arriving, weight = np.minimum(group, customers[active] - seated), new[active]
+        tables[active] += rng.binomial(arriving, weight / (seated - DISCOUNT * tables[active] + weight))
+        seated += group
+        active = active[customers[active] > seated]
     return tables
 
 
