@@ -22,6 +22,9 @@ STRING_BYTES, PIECE_BYTES = 50, 16
 MULTIPLIERS = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)))
 KEY = ["doc_id", "text_key"]
 
+#: Parts of the anchors that are compared one after the other, so that the shuffles of one at a time are on disk.
+PASSES = 4
+
 
 def _words(data: np.ndarray, order: str = "<u8") -> np.ndarray:
     """The eight bytes from each position on as one number."""
@@ -120,24 +123,29 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
     return np.split(first, ends[:-1])
 
 
+def short_anchors(values: np.ndarray, buckets: int) -> np.ndarray:
+    """Anchors as bucket and 32 bits of hash.  Unequal ones seldom meet, and then only cost a comparison of texts."""
+    values = values.view(np.uint64)
+    return ((values >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | values & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
 def _send_anchors(buckets: int):
-    """From texts to packed anchors by bucket: each document's distinct ones, with how many it sends."""
+    """From texts to packed short anchors by bucket: each document's distinct ones, with how many it sends."""
 
     def run(batches):
         for batch in batches:
-            found = [np.unique(anchors(text)[1]) for text in utf8(batch.column("text"))]
+            found = [np.unique(short_anchors(anchors(text)[1], buckets)) for text in utf8(batch.column("text"))]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             values = np.concatenate(found)
-            bucket = (values.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            values, owner, bucket = values[order], owner[order], bucket[order]
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+            order = np.argsort(values >> 32, kind="stable")
+            values, owner, bucket = values[order], owner[order], values[order] >> 32
+            keys = batch.column("row_key").to_numpy()
             rows = []
             for part in np.split(np.arange(len(values)), np.flatnonzero(np.diff(bucket)) + 1) if len(values) else ():
                 owners, sent = np.unique(owner[part], return_counts=True)
-                rows.append((int(bucket[part[0]]), values[part].tobytes(), ids[owners].tobytes(), keys[owners].tobytes(), sent.astype(np.int32).tobytes()))
+                rows.append((int(bucket[part[0]]), values[part].astype(np.uint32).tobytes(), keys[owners].tobytes(), sent.astype(np.int32).tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "anchors", "ids", "keys", "sent"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "anchors", "keys", "sent"])
 
     return run
 
@@ -145,50 +153,53 @@ def _send_anchors(buckets: int):
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Of one bucket, the anchors that several documents sent, by document."""
     joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    values, sent = joined("anchors", np.int64), joined("sent", np.int32)
+    values, sent = joined("anchors", np.uint32), joined("sent", np.int32)
     order = np.argsort(values, kind="stable")
     same = values[order[1:]] == values[order[:-1]]
     shared = np.zeros(len(values), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
     kept = np.add.reduceat(shared.astype(np.int32), np.cumsum(sent) - sent)
     some = kept > 0
-    lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(kept[some]))).astype(np.int32), values[shared])
-    return pa.table({"doc_id": joined("ids", np.int64)[some], "text_key": joined("keys", np.int64)[some], "anchors": lists})
+    whole = values[shared].astype(np.int64) | table.column("bucket")[0].as_py() << 32
+    lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(kept[some]))).astype(np.int32), whole)
+    return pa.table({"row_key": joined("keys", np.int64)[some], "anchors": lists})
 
 
-def _cut_pieces(batches):
+def _cut_pieces(buckets: int):
     """The stretches of text whose strings have a shared anchor."""
-    for batch in batches:
-        shared = batch.column("anchors")
-        rows = []
-        for row, text in enumerate(utf8(batch.column("text"))):
-            starts, own = anchors(text)
-            for i in np.flatnonzero(np.isin(own, shared[row].values.to_numpy())).tolist():
-                start, end = int(starts[i]), int(starts[i + 1]) + STRING_BYTES - 1
-                rows.append((row, start, int(own[i]), text[start:end]))
-        if rows:
-            row, start, anchor, piece = map(pa.array, zip(*rows))
-            key = [batch.column(name).take(row) for name in KEY]
-            yield pa.RecordBatch.from_arrays([*key, start, anchor, piece], names=[*KEY, "start", "anchor", "piece"])
+
+    def run(batches):
+        for batch in batches:
+            shared = batch.column("anchors")
+            rows = []
+            for row, text in enumerate(utf8(batch.column("text"))):
+                starts, own = anchors(text)
+                for i in np.flatnonzero(np.isin(short_anchors(own, buckets), shared[row].values.to_numpy())).tolist():
+                    start, end = int(starts[i]), int(starts[i + 1]) + STRING_BYTES - 1
+                    rows.append((row, start, int(own[i]), text[start:end]))
+            if rows:
+                row, start, anchor, piece = map(pa.array, zip(*rows))
+                key = [batch.column(name).take(row) for name in KEY]
+                yield pa.RecordBatch.from_arrays([*key, start, anchor, piece], names=[*KEY, "start", "anchor", "piece"])
+
+    return run
 
 
 def _compare_pieces(table: pa.Table) -> pa.Table:
-    """Where the strings of each distinct piece also occur in a document before the piece's first holder."""
+    """Every distinct piece with its first holder, and where its strings also occur in a document before that one."""
     table = table.sort_by("anchor")
-    anchor = table.column("anchor").to_numpy()
+    anchor, holders = table.column("anchor").to_numpy(), table.column("holder").to_numpy()
     rival = np.append(anchor[1:] == anchor[:-1], False)
     rival[1:] |= rival[:-1]
-    table = table.filter(pa.array(rival))
-    out = []
-    if table.num_rows:
-        holders = table.column("holder").to_numpy()
-        columns = (table.column(c).to_pylist() for c in ("anchor", "piece_key"))
-        for *key, holder, first in zip(*columns, holders.tolist(), first_holders(table.column("piece").to_pylist(), holders)):
-            edges = np.flatnonzero(np.diff(first < holder, prepend=False, append=False)).tolist()
-            if edges:
-                out.append((*key, [{"from": a, "to": b + STRING_BYTES - 1} for a, b in zip(edges[::2], edges[1::2])]))
-    schema = pa.schema([("anchor", pa.int64()), ("piece_key", pa.int64()), ("earlier", pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))])
-    return pa.table(list(zip(*out)) if out else [[], [], []], schema=schema)
+    places = np.flatnonzero(rival)
+    earlier: list[list[dict] | None] = [None] * len(anchor)
+    if len(places):
+        pieces = table.column("piece").take(pa.array(places)).to_pylist()
+        for place, first in zip(places.tolist(), first_holders(pieces, holders[places])):
+            edges = np.flatnonzero(np.diff(first < holders[place], prepend=False, append=False)).tolist()
+            earlier[place] = [{"from": a, "to": b + STRING_BYTES - 1} for a, b in zip(edges[::2], edges[1::2])]
+    spans = pa.array(earlier, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))
+    return table.select(["anchor", "piece_key", "holder"]).append_column("earlier", spans)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -196,32 +207,43 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.filter((F.octet_length("text") >= STRING_BYTES) & F.col("doc_id").isNotNull())
-    whole = stored(texts.select(*KEY, F.crc32(F.col("text").cast("binary")).alias("sum"), F.octet_length("text").alias("size")), "text-keys")
+    texts = texts.withColumn("row_key", F.xxhash64(*KEY))
+    whole = stored(texts.select(*KEY, "row_key", F.crc32(F.col("text").cast("binary")).alias("sum"), F.octet_length("text").alias("size")), "text-keys")
     firsts = whole.groupBy("text_key", "sum", "size").agg(F.min("doc_id").alias("first"))
-    copies = whole.join(firsts, ["text_key", "sum", "size"]).filter("doc_id > first").select(*KEY, "size").distinct()
-
-    sent = texts.mapInArrow(_send_anchors(buckets), "bucket long, anchors binary, ids binary, keys binary, sent binary")
-    shared = sent.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id long, text_key long, anchors array<long>")
-    wanted = shared.groupBy(*KEY).agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(copies, KEY, "left_anti")
-    pieces = texts.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
-        _cut_pieces, "doc_id long, text_key long, start long, anchor long, piece binary"
+    copies = stored(whole.join(firsts, ["text_key", "sum", "size"]).filter("doc_id > first").select(*KEY, "row_key", "size").distinct(), "text-copies")
+
+    # Copies go as a whole, so their pieces needn't be compared.  Rows are told apart by a hash here, and so by id as well.
+    sent = texts.select("row_key", "text").mapInArrow(_send_anchors(buckets), "bucket long, anchors binary, keys binary, sent binary")
+    shared = sent.groupBy("bucket").applyInArrow(_shared_anchors, "row_key long, anchors array<long>")
+    wanted = shared.groupBy("row_key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    wanted = stored(wanted.join(copies.groupBy("row_key").agg(F.collect_set("doc_id").alias("copied")), "row_key", "left"), "shared-anchors")
+    pieces = (
+        texts.join(wanted.hint("shuffle_hash"), "row_key")
+        .filter(F.col("copied").isNull() | ~F.array_contains("copied", F.col("doc_id")))
+        .select(*KEY, "text", "anchors")
+        .mapInArrow(_cut_pieces(buckets), "doc_id long, text_key long, start long, anchor long, piece binary")
     )
-    pieces = stored(pieces.withColumn("piece_key", F.xxhash64("piece")), "shared-pieces")
+    part = F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(PASSES)).cast("int")
+    pieces = stored(pieces.withColumns({"piece_key": F.xxhash64("piece"), "part": part}), "shared-pieces", "part")
+    spans = copies.select(*KEY, F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))
+    for i in range(PASSES):
+        spans = spans.union(stored(_earlier_spans(pieces.filter(F.col("part") == i), buckets), "repeated-spans"))
+    return spans
+
 
+def _earlier_spans(pieces: DataFrame, buckets: int) -> DataFrame:
+    """Spans of these pieces, by text, whose strings an earlier document holds."""
     distinct = pieces.groupBy("anchor", "piece_key").agg(F.min("doc_id").alias("holder"), F.first("piece").alias("piece"))
-    earlier = (
-        distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_compare_pieces, "anchor long, piece_key long, earlier array<struct<from: long, to: long>>")
+    known = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")).applyInArrow(
+        _compare_pieces, "anchor long, piece_key long, holder long, earlier array<struct<from: long, to: long>>"
     )
-    known = distinct.drop("piece").join(earlier, ["anchor", "piece_key"], "left")
     spot = pieces.select(*KEY, "start", F.octet_length("piece").cast("long").alias("size"), "anchor", "piece_key")
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")))
-    spans = (
+    return (
         spot.join(known, ["anchor", "piece_key"])
         .select(*KEY, "start", F.explode(F.when(F.col("doc_id") > F.col("holder"), all_of_it).otherwise(F.col("earlier"))).alias("s"))
         .select(*KEY, (F.col("start") + F.col("s.from")).alias("from"), (F.col("start") + F.col("s.to")).alias("to"))
     )
-    return spans.union(copies.select(*KEY, F.lit(0).cast("long"), F.col("size").cast("long")))
 
 
 def cut(text: bytes | None, spans: list[dict] | None) -> dict:
@@ -257,6 +279,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     texts = docs.select(quoted(doc_id).cast("long").alias("doc_id"), quoted(text).alias("text"), F.xxhash64(quoted(text)).alias("text_key"))
     spans = repeated_spans(texts).groupBy(*KEY).agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    spans = stored(spans, "repeated-spans")
     spans = spans.toDF("repeats of id", "repeats of text", name)
     on = (quoted(doc_id).cast("long") == quoted("repeats of id")) & (F.xxhash64(quoted(text)) == quoted("repeats of text"))
     found = docs.drop(name).join(spans.hint("shuffle_hash"), on, "left").drop("repeats of id", "repeats of text")
