@@ -158,10 +158,10 @@ def batch_audit(df: DataFrame, ts_col: str = TS) -> DataFrame:
     """Per micro-batch (rows sharing a scoring time): rows, rows written twice, a sample reviewer.
 
     Copies are counted by grouping on every column but ``_id`` first (nulls equal), then per
-    batch; both levels aggregate map-side.
+    batch; both levels aggregate map-side.  Digests stand for the review texts in the shuffle.
     """
-    content = [c for c in PREDICTION_FIELDS]
-    per_content = df.groupBy(*content).agg(F.count(F.lit(1)).alias("__copies"))
+    content = df.withColumn("review_text", F.sha2("review_text", 256))
+    per_content = content.groupBy(*PREDICTION_FIELDS).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         per_content.groupBy(ts_col)
         .agg(
