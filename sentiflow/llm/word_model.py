@@ -1,10 +1,13 @@
 """Scoring of texts by a hierarchical Pitman-Yor word model.
 
-Every frequent word before a token is a context with a restaurant of its own; all other words share one.
-The restaurants serve the frequent words and one dish for all rarer words, and share a parent restaurant
-that decides which dish a new table gets.  A rarer word is then drawn from a restaurant over these.
-Seating is sampled by Gibbs sweeps over all restaurants, and predictive probabilities are averaged over
-the sweeps.  All counts cover the whole corpus; only tables whose size a parameter fixes are collected.
+Every vocabulary word is a context with a restaurant of its own, which serves the words seen after it.
+All restaurants share a parent restaurant that decides which word a new table gets.  Words outside the
+vocabulary share one context and one dish; a further restaurant, whose counts cover all of them, tells
+them apart.  Seating is sampled by Gibbs sweeps over all pairs of neighbouring words, and predictive
+probabilities are averaged over the sweeps.
+
+The pairs are counted, seated and looked up as tables, which grow with the corpus.  Only values per
+vocabulary word, and those of the most frequent pairs, are held by every task; parameters bound both.
 """
 
 from __future__ import annotations
@@ -12,20 +15,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
 
-#: Words that are contexts, that contexts serve by name, and whose counts every task holds.
-CONTEXTS, DISHES, COUNTED = 32, 10_000, 200_000
+#: Most words in the vocabulary, and most pairs whose values every task holds; other pairs are joined.
+VOCABULARY, HELD_PAIRS = 200_000, 1_000_000
 DISCOUNT, STRENGTH = 0.75, 1.0
-SWEEPS, AVERAGED_SWEEPS = 6, 4
-#: Customers seated one at a time; later ones come in groups.
-SINGLY_SEATED = 32
+SWEEPS, AVERAGED_SWEEPS = 4, 3
 END = xxhash.xxh64_intdigest(b" ") - (1 << 63)
 
 
@@ -47,6 +50,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """The rows whose ``n`` is above a threshold, chosen from a histogram so that they are at most ``limit``."""
+    size = F.floor(F.log2("n") * 8)
+    threshold, rows = None, 0
+    for bar in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        rows += bar["count"]
+        if rows > limit:
+            break
+        threshold = bar["size"]
+    return counts.filter(F.lit(False) if threshold is None else size >= threshold).toPandas()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent words in order of their hashes, with rank and count; totals over all words."""
@@ -58,9 +73,9 @@ class Vocabulary:
     distinct: int
 
     @property
-    def dishes(self) -> int:
-        """Words served by name; the dish after them stands for all others."""
-        return min(DISHES, len(self.words))
+    def kinds(self) -> int:
+        """Contexts, and dishes: each word, and one that stands for all others."""
+        return len(self.words) + 1
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and count of each token; the number of words held here and 0 for others."""
@@ -70,122 +85,177 @@ class Vocabulary:
         known = self.words[at] == found
         return np.where(known, self.ranks[at], len(self.words)), np.where(known, self.counts[at], 0)
 
+    def pairs(self, ranks: np.ndarray) -> np.ndarray:
+        """Each token's pair, context times ``kinds`` plus dish.  A text starts after an end."""
+        return np.concatenate((ranks[-1:], ranks[:-1])) * self.kinds + ranks
+
+
+@dataclass(frozen=True)
+class Restaurants:
+    """Per averaged sweep (row), each context's chance of a new table and the parent's chance of each dish."""
+
+    opens: np.ndarray
+    parent: np.ndarray
+
+    def shared(self, pairs: np.ndarray) -> np.ndarray:
+        """The part of each pair's probability that comes from the parent."""
+        context, dish = np.divmod(pairs, self.parent.shape[1])
+        return sum(o[context] * p[dish] for o, p in zip(self.opens, self.parent)) / len(self.parent)
+
+
+@dataclass(frozen=True)
+class Model:
+    """Word counts, and for each pair that was seen the log10 of its probability over the parent's part."""
 
-def contexts_and_dishes(found: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token, the context it stands in, its dish, and its count.  A text starts after an end."""
-    ranks, counts = vocabulary.look_up(found)
-    before = np.concatenate((ranks[-1:], ranks[:-1]))
-    return np.minimum(before, CONTEXTS), np.minimum(ranks, vocabulary.dishes), counts
+    counts: DataFrame
+    vocabulary: Vocabulary
+    restaurants: Restaurants
+    gains: DataFrame
+    held_pairs: np.ndarray
+    held_gains: np.ndarray
 
 
 def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray) -> np.ndarray:
     """Tables that this many customers of one dish open, one restaurant and dish per element.
 
     ``new`` is the weight of a new table that serves the dish, against the customers seated less the
-    discount for each table.  After the first customers, groups of a twentieth of those seated come at once.
+    discount for each table.  From the fortieth customer on, groups of a twentieth of those seated come at once.
     """
     tables = (customers > 0).astype(np.int64)
-    for seated in range(1, min(SINGLY_SEATED, int(customers.max(initial=0)))):
-        opens = rng.random(len(customers)) * (seated - DISCOUNT * tables + new) < new
-        tables += opens & (seated < customers)
-    seated, active = SINGLY_SEATED, np.flatnonzero(customers > SINGLY_SEATED)
+    seated, active = 1, np.flatnonzero(customers > 1)
     while len(active):
-        group = max(1, seated // 20)
-        arriving, weight = np.minimum(group, customers[active] - seated), new[active]
-        tables[active] += rng.binomial(arriving, weight / (seated - DISCOUNT * tables[active] + weight))
+        group, weight = max(1, seated // 20), new[active]
+        chance = weight / (seated - DISCOUNT * tables[active] + weight)
+        arriving = np.minimum(group, customers[active] - seated)
+        tables[active] += rng.random(len(active)) < chance if group == 1 else rng.binomial(arriving, chance)
         seated += group
         active = active[customers[active] > seated]
     return tables
 
 
-def predictive(counts: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Probability of each dish in each restaurant (row), given its customers, tables and the parent's dishes."""
-    customers, opened = counts.sum(axis=-1, keepdims=True), tables.sum(axis=-1, keepdims=True)
-    return (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened) * parent) / (STRENGTH + customers)
+def parent_chances(rng: np.random.Generator, customers: np.ndarray, opened: int) -> tuple[np.ndarray, int]:
+    """Seat the parent's customers, which are the tables of all contexts: the chance of each dish, and the tables."""
+    # A dish that no restaurant serves yet is as likely a word outside the vocabulary as any in it.
+    base = np.append(np.full(len(customers) - 1, 0.5 / max(1, len(customers) - 1)), 0.5)
+    base /= base.sum()
+    tables = seat(rng, customers, (STRENGTH + DISCOUNT * opened) * base)
+    return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum()) * base) / (STRENGTH + customers.sum()), int(tables.sum())
 
 
-def sample(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Average predictive probabilities (contexts x dishes) over Gibbs sweeps of all table numbers."""
-    rng, dishes = np.random.default_rng(seed), counts.shape[1]
-    # A dish that no restaurant serves yet is as likely a rarer word as any frequent one.
-    base = np.append(np.full(dishes - 1, 0.5 / max(1, dishes - 1)), 0.5)
-    base /= base.sum()
-    tables, top = (counts > 0).astype(np.int64), np.minimum(1, counts.sum(axis=0))
-    rows, columns = np.nonzero(counts)
-    average = np.zeros(counts.shape)
-    for sweep in range(SWEEPS):
-        parent = predictive(tables.sum(axis=0), top, base)
-        weight = (STRENGTH + DISCOUNT * tables.sum(axis=1))[rows] * parent[columns]
-        tables[rows, columns] = seat(rng, counts[rows, columns], weight)
-        top = seat(rng, tables.sum(axis=0), (STRENGTH + DISCOUNT * top.sum()) * base)
-        if sweep >= SWEEPS - AVERAGED_SWEEPS:
-            average += predictive(counts, tables, predictive(tables.sum(axis=0), top, base)) / AVERAGED_SWEEPS
-    return average
+def per_side(pairs: DataFrame, column: str, kinds: int) -> np.ndarray:
+    """Sums of a column per context and per dish."""
+    sums = np.zeros((2, kinds), np.int64)
+    for side, key in zip(sums, (F.expr(f"pair div {kinds}"), F.col("pair") % kinds)):
+        found = pairs.groupBy(key.alias("key")).agg(F.sum(column).alias("n")).toPandas()
+        side[found["key"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return sums
 
 
-def fit(texts: DataFrame) -> tuple[DataFrame, Vocabulary, np.ndarray]:
-    """Count the words of all texts and sample the seating: the counts, the frequent words and their probabilities."""
+def sample(pairs: DataFrame, kinds: int, seed: int = 0) -> tuple[DataFrame, Restaurants]:
+    """Seat the customers of (pair, n) by Gibbs sweeps.
+
+    Returns (pair, n, opened), where ``opened`` sums the tables over the averaged sweeps, and the restaurants.
+    A dish ordered once has one table in every sweep, so only the other pairs are drawn.
+    """
+    rng = np.random.default_rng(seed)
+    once, seating = pairs.filter("n = 1"), pairs.filter("n > 1").selectExpr("pair", "n", "1L tables", "0L opened")
+    customers, fixed = per_side(pairs, "n", kinds)[0], per_side(once, "n", kinds)
+    (tables, dishes), kept = fixed + per_side(seating, "tables", kinds), []
+    parent, opened = parent_chances(rng, dishes, np.count_nonzero(dishes))
+    for sweep in range(SWEEPS):
+        averaged = sweep >= SWEEPS - AVERAGED_SWEEPS
+
+        def run(batches, sweep=sweep, averaged=averaged, weight=STRENGTH + DISCOUNT * tables, parent=parent):
+            own = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
+            for batch in batches:
+                pair, n, _, before = (c.to_numpy() for c in batch.columns)
+                context, dish = np.divmod(pair, kinds)
+                drawn = seat(own, n, weight[context] * parent[dish])
+                yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "tables": drawn, "opened": before + drawn * averaged})
+
+        seating = stored(seating.mapInArrow(run, "pair long, n long, tables long, opened long"), "seating")
+        tables, dishes = fixed + per_side(seating, "tables", kinds)
+        parent, opened = parent_chances(rng, dishes, opened)
+        if averaged:
+            kept.append(((STRENGTH + DISCOUNT * tables) / (STRENGTH + customers), parent))
+    seated = seating.select("pair", "n", "opened").union(once.select("pair", "n", F.lit(AVERAGED_SWEEPS).cast("long")))
+    return seated, Restaurants(*map(np.array, zip(*kept)))
+
+
+def fit(texts: DataFrame) -> Model:
+    """Count the words and neighbouring pairs of all texts and sample the seating."""
     counts = stored(count_words(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
+    top = most_frequent(counts, VOCABULARY).sort_values(["n", "word"], ascending=[False, True])
     order = np.argsort(top["word"].to_numpy())
     vocabulary = Vocabulary(top["word"].to_numpy()[order], order, top["n"].to_numpy()[order], total, distinct)
 
-    def run(batches):
+    def count(batches):
         for batch in batches:
-            pairs = [c * (vocabulary.dishes + 1) + d for c, d, _ in (contexts_and_dishes(tokens(t), vocabulary) for t in utf8(batch.column("text")))]
+            pairs = [vocabulary.pairs(vocabulary.look_up(tokens(t))[0]) for t in utf8(batch.column("text"))]
             pair, n = np.unique(np.concatenate(pairs or [np.empty(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
-    # At most (CONTEXTS + 1) x (DISHES + 1) rows.
-    pairs = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    seated = np.zeros((CONTEXTS + 1) * (vocabulary.dishes + 1), np.int64)
-    seated[pairs["pair"].to_numpy(np.int64)] = pairs["n"].to_numpy(np.int64)
-    return counts, vocabulary, sample(seated.reshape(CONTEXTS + 1, vocabulary.dishes + 1))
+    pairs = stored(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+    seated, restaurants = sample(pairs, vocabulary.kinds)
+    customers = np.append(vocabulary.counts[np.argsort(vocabulary.ranks)], total - int(vocabulary.counts.sum()))
+
+    def gain(batches):
+        for batch in batches:
+            pair, n, opened = (c.to_numpy() for c in batch.columns)
+            own = (n - DISCOUNT * opened / AVERAGED_SWEEPS) / (STRENGTH + customers[pair // vocabulary.kinds])
+            yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "gain": np.log10(1 + own / restaurants.shared(pair))})
+
+    gains = stored(seated.mapInArrow(gain, "pair long, n long, gain double"), "word-pair-gains")
+    held = most_frequent(gains, HELD_PAIRS).sort_values("pair")
+    return Model(counts, vocabulary, restaurants, gains, held["pair"].to_numpy(np.int64), held["gain"].to_numpy(float))
 
 
-def score(docs: DataFrame, model: tuple[DataFrame, Vocabulary, np.ndarray], text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score``, log10 probabilities of each whole text.
 
-    ``base_score`` is that of single words with one added to every count.  Words that the frequent ones
-    don't include are looked up in the counts by a join.  Null texts are empty: an end alone.  Other columns
-    are kept; ones of these names are replaced.
+    ``base_score`` is that of single words with one added to every count.  Words outside the vocabulary
+    and pairs that tasks don't hold are looked up by joins.  Null texts are empty: an end alone.  Other
+    columns are kept; ones of these names are replaced.
     """
-    counts, vocabulary, probabilities = model
-    logs = np.log10(probabilities)
-    frequent = vocabulary.ranks < vocabulary.dishes
-    # Tokens and words of the rare restaurant; a new table there has the weight of an unseen word.
-    rare_total, rare_words = vocabulary.total - int(vocabulary.counts[frequent].sum()), vocabulary.distinct - int(frequent.sum())
+    vocabulary, restaurants, held_pairs, held_gains = model.vocabulary, model.restaurants, model.held_pairs, model.held_gains
+    # Tokens and words outside the vocabulary; a new table among them has the weight of an unseen word.
+    rare_total, rare_words = vocabulary.total - int(vocabulary.counts.sum()), vocabulary.distinct - len(vocabulary.words)
     unseen = (STRENGTH + DISCOUNT * rare_words) / (vocabulary.distinct + 1)
     every = vocabulary.total + vocabulary.distinct + 1
+    longs = T.ArrayType(T.LongType())
     kind = T.StructType([
         T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("base", T.DoubleType()),
-        T.StructField("model", T.DoubleType()), T.StructField("others", T.ArrayType(T.LongType())),
+        T.StructField("model", T.DoubleType()), T.StructField("others", longs), T.StructField("pairs", longs),
     ])
 
     def one(value: bytes | None) -> dict:
         found = tokens(value)
-        context, dish, n = contexts_and_dishes(found, vocabulary)
-        known, rare = n > 0, n[(n > 0) & (dish == vocabulary.dishes)]
+        ranks, n = vocabulary.look_up(found)
+        known, pairs = n > 0, vocabulary.pairs(ranks)
+        at = np.searchsorted(held_pairs, pairs)
+        held = np.append(held_pairs, -1)[at] == pairs
         return {
             "n_tokens": len(found), "n_known": int(known.sum()), "base": float(np.log10((n[known] + 1) / every).sum()),
-            "model": float(logs[context, dish].sum() + np.log10((rare - DISCOUNT + unseen) / (STRENGTH + rare_total)).sum()),
-            "others": found[~known],
+            "model": float(np.log10(restaurants.shared(pairs)).sum() + held_gains[at[held]].sum()),
+            "others": found[~known], "pairs": pairs[~held],
         }
 
     names = ["n_tokens", "n_known", "base_score", "score"]
     scored = with_result(docs.drop(*names), "word scores", kind, lambda batch: list(map(one, utf8(batch.column(text)))))
     scored = stored(scored.drop(text).withColumn("score row", F.monotonically_increasing_id()), "word-scores")
-    others = scored.select("score row", F.explode("word scores.others").alias("word")).join(counts, "word", "left")
+    others = scored.select("score row", F.explode("word scores.others").alias("word")).join(model.counts, "word", "left")
     n = F.coalesce("n", F.lit(0))
     rest = others.groupBy("score row").agg(
         F.count("n").alias("known"), F.sum(F.log10((n + 1) / F.lit(float(every)))).alias("base"),
-        F.sum(F.log10((F.greatest(n - DISCOUNT, F.lit(0.0)) + unseen) / F.lit(STRENGTH + rare_total))).alias("model"),
+        F.sum(F.log10((F.greatest(n - DISCOUNT, F.lit(0.0)) + unseen) / F.lit(STRENGTH + rare_total))).alias("rare"),
     )
-    plus = lambda field, more: F.col(f"word scores.{field}") + F.coalesce(more, F.lit(0))
-    return scored.join(rest, "score row", "left").select(
+    pairs = scored.select("score row", F.explode("word scores.pairs").alias("pair"))
+    gained = pairs.join(model.gains.select("pair", "gain").hint("shuffle_hash"), "pair").groupBy("score row").agg(F.sum("gain").alias("gain"))
+    plus = lambda field, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(f"word scores.{field}"))
+    return scored.join(rest, "score row", "left").join(gained, "score row", "left").select(
         *(quoted(c) for c in scored.columns if c not in ("word scores", "score row")), F.col("word scores.n_tokens").alias("n_tokens"),
-        plus("n_known", "known").alias("n_known"), plus("base", "base").alias("base_score"), plus("model", "model").alias("score"),
+        plus("n_known", "known").alias("n_known"), plus("base", "base").alias("base_score"), plus("model", "rare", "gain").alias("score"),
     )
 
 
@@ -198,5 +268,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     docs = documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     model = fit(docs.filter(~F.col("held_out")))
-    scored = score(docs, model).withColumn("train_tokens", F.lit(model[1].total).cast("long"))
+    scored = score(docs, model).withColumn("train_tokens", F.lit(model.vocabulary.total).cast("long"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -12,10 +12,10 @@ import pytest
 from sentiflow.llm import word_model
 
 
-@pytest.mark.parametrize("counted", [word_model.COUNTED, 50])
-def test_documents_against_brute_force(spark, sf001, monkeypatch, counted):
-    monkeypatch.setattr(word_model, "COUNTED", counted)
-    monkeypatch.setattr(word_model, "DISHES", min(counted, word_model.DISHES))
+@pytest.mark.parametrize("words, pairs", [(word_model.VOCABULARY, word_model.HELD_PAIRS), (50, 20)])
+def test_documents_against_brute_force(spark, sf001, monkeypatch, words, pairs):
+    monkeypatch.setattr(word_model, "VOCABULARY", words)
+    monkeypatch.setattr(word_model, "HELD_PAIRS", pairs)
     docs = {r.doc_id: (r.text or "").encode().lower().split() + [b" "] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     held_out = {i for i in docs if zlib.crc32(str(i).encode()) % 7 == 2}
     counts = Counter(w for i, words in docs.items() if i not in held_out for w in words)
@@ -31,10 +31,22 @@ def test_documents_against_brute_force(spark, sf001, monkeypatch, counted):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(3, (4, 30)) * np.array([0, 1, 50, 5000])[:, None]
-    average = word_model.sample(counts)
-    assert np.allclose(average.sum(axis=1), 1) and (average > 0).all()
+def test_probabilities_sum_to_one(spark):
+    texts = spark.createDataFrame([("a b a c a b",), ("b c",), ("a b b b c",), (None,)], "text string")
+    model = word_model.fit(texts)
+    pairs = np.arange(model.vocabulary.kinds**2)
+    gains = {r.pair: r.gain for r in model.gains.collect()}
+    chances = model.restaurants.shared(pairs) * 10.0 ** np.array([gains.get(p, 0.0) for p in pairs])
+    assert np.allclose(chances.reshape(model.vocabulary.kinds, -1).sum(axis=1), 1)
+
+
+def test_held_and_joined_pairs_score_alike(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "a b a c a b"), (2, "b c"), (3, "a b b b c"), (4, "c new a"), (5, None)], "id int, text string")
+    found = []
+    for held in (word_model.HELD_PAIRS, 0):
+        monkeypatch.setattr(word_model, "HELD_PAIRS", held)
+        found.append({r.id: r.score for r in word_model.score(texts, word_model.fit(texts.filter("id < 4"))).collect()})
+    assert found[0] == pytest.approx(found[1])
 
 
 def test_tables_follow_the_restaurant_process():
