@@ -59,7 +59,7 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
         if rows > limit:
             break
         threshold = bar["size"]
-    return counts.filter(F.lit(False) if threshold is None else size >= threshold).toPandas()
+    return counts.filter(F.lit(False) if threshold is None else size >= threshold).toArrow().to_pandas()
 
 
 @dataclass(frozen=True)
@@ -142,25 +142,26 @@ def parent_chances(rng: np.random.Generator, customers: np.ndarray, opened: int)
     return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum()) * base) / (STRENGTH + customers.sum()), int(tables.sum())
 
 
-def per_side(pairs: DataFrame, column: str, kinds: int) -> np.ndarray:
-    """Sums of a column per context and per dish."""
-    sums = np.zeros((2, kinds), np.int64)
-    for side, key in zip(sums, (F.expr(f"pair div {kinds}"), F.col("pair") % kinds)):
-        found = pairs.groupBy(key.alias("key")).agg(F.sum(column).alias("n")).toPandas()
-        side[found["key"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+def per_side(pairs: DataFrame, kinds: int, *columns: str) -> np.ndarray:
+    """Sums of each column or expression, per context and per dish."""
+    sums = np.zeros((len(columns), 2, kinds), np.int64)
+    for side, key in enumerate((F.expr(f"pair div {kinds}"), F.col("pair") % kinds)):
+        found = pairs.groupBy(key.alias("key")).agg(*(F.sum(F.expr(c)).alias(f"sum{i}") for i, c in enumerate(columns))).toArrow()
+        for i in range(len(columns)):
+            sums[i, side, found["key"].to_numpy()] = found[f"sum{i}"].to_numpy()
     return sums
 
 
-def sample(pairs: DataFrame, kinds: int, seed: int = 0) -> tuple[DataFrame, Restaurants]:
-    """Seat the customers of (pair, n) by Gibbs sweeps.
+def sample(pairs: DataFrame, customers: np.ndarray, seed: int = 0) -> tuple[DataFrame, Restaurants]:
+    """Seat the customers of (pair, n), of which each context has so many, by Gibbs sweeps.
 
     Returns (pair, n, opened), where ``opened`` sums the tables over the averaged sweeps, and the restaurants.
     A dish ordered once has one table in every sweep, so only the other pairs are drawn.
     """
-    rng = np.random.default_rng(seed)
+    rng, kinds = np.random.default_rng(seed), len(customers)
     once, seating = pairs.filter("n = 1"), pairs.filter("n > 1").selectExpr("pair", "n", "1L tables", "0L opened")
-    customers, fixed = per_side(pairs, "n", kinds)[0], per_side(once, "n", kinds)
-    (tables, dishes), kept = fixed + per_side(seating, "tables", kinds), []
+    fixed, (tables, dishes) = per_side(pairs, kinds, "if(n = 1, 1L, 0L)", "1L")
+    kept = []
     parent, opened = parent_chances(rng, dishes, np.count_nonzero(dishes))
     for sweep in range(SWEEPS):
         averaged = sweep >= SWEEPS - AVERAGED_SWEEPS
@@ -174,7 +175,7 @@ def sample(pairs: DataFrame, kinds: int, seed: int = 0) -> tuple[DataFrame, Rest
                 yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "tables": drawn, "opened": before + drawn * averaged})
 
         seating = stored(seating.mapInArrow(run, "pair long, n long, tables long, opened long"), "seating")
-        tables, dishes = fixed + per_side(seating, "tables", kinds)
+        tables, dishes = fixed + per_side(seating, kinds, "tables")[0]
         parent, opened = parent_chances(rng, dishes, opened)
         if averaged:
             kept.append(((STRENGTH + DISCOUNT * tables) / (STRENGTH + customers), parent))
@@ -197,8 +198,8 @@ def fit(texts: DataFrame) -> Model:
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
     pairs = stored(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
-    seated, restaurants = sample(pairs, vocabulary.kinds)
     customers = np.append(vocabulary.counts[np.argsort(vocabulary.ranks)], total - int(vocabulary.counts.sum()))
+    seated, restaurants = sample(pairs, customers)
 
     def gain(batches):
         for batch in batches:
