@@ -105,7 +105,10 @@ class Restaurants:
 
 @dataclass(frozen=True)
 class Model:
-    """Word counts, and for each pair that was seen the log10 of its probability over the parent's part."""
+    """Word counts, and for each pair that was seen the log10 of its probability over the parent's part.
+
+    The held pairs are in order but for the last, which no text has, so that a search always finds an entry.
+    """
 
     counts: DataFrame
     vocabulary: Vocabulary
@@ -114,7 +117,6 @@ class Model:
     held_pairs: np.ndarray
     held_gains: np.ndarray
 
-
 def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray) -> np.ndarray:
     """Tables that this many customers of one dish open, one restaurant and dish per element.
 
@@ -209,7 +211,7 @@ def fit(texts: DataFrame) -> Model:
 
     gains = stored(seated.mapInArrow(gain, "pair long, n long, gain double"), "word-pair-gains")
     held = most_frequent(gains, HELD_PAIRS).sort_values("pair")
-    return Model(counts, vocabulary, restaurants, gains, held["pair"].to_numpy(np.int64), held["gain"].to_numpy(float))
+    return Model(counts, vocabulary, restaurants, gains, np.append(held["pair"].to_numpy(np.int64), -1), np.append(held["gain"].to_numpy(float), 0))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -234,8 +236,8 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         found = tokens(value)
         ranks, n = vocabulary.look_up(found)
         known, pairs = n > 0, vocabulary.pairs(ranks)
-        at = np.searchsorted(held_pairs, pairs)
-        held = np.append(held_pairs, -1)[at] == pairs
+        at = np.searchsorted(held_pairs[:-1], pairs)
+        held = held_pairs[at] == pairs
         return {
             "n_tokens": len(found), "n_known": int(known.sum()), "base": float(np.log10((n[known] + 1) / every).sum()),
             "model": float(np.log10(restaurants.shared(pairs)).sum() + held_gains[at[held]].sum()),
