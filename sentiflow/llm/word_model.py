@@ -13,6 +13,7 @@ vocabulary word, and those of the most frequent pairs, are held by every task; p
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
 
 #: Most words in the vocabulary, and most pairs whose values every task holds; other pairs are joined.
 VOCABULARY, HELD_PAIRS = 200_000, 1_000_000
+#: Parts in which the other pairs are joined, one after another, to need less disk.
+PASSES = 4
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, AVERAGED_SWEEPS = 4, 3
 END = xxhash.xxh64_intdigest(b" ") - (1 << 63)
@@ -207,9 +210,9 @@ def fit(texts: DataFrame) -> Model:
         for batch in batches:
             pair, n, opened = (c.to_numpy() for c in batch.columns)
             own = (n - DISCOUNT * opened / AVERAGED_SWEEPS) / (STRENGTH + customers[pair // vocabulary.kinds])
-            yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "gain": np.log10(1 + own / restaurants.shared(pair))})
+            yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "gain": np.log10(1 + own / restaurants.shared(pair)).astype(np.float32)})
 
-    gains = stored(seated.mapInArrow(gain, "pair long, n long, gain double"), "word-pair-gains")
+    gains = stored(seated.mapInArrow(gain, "pair long, n long, gain float"), "word-pair-gains")
     held = most_frequent(gains, HELD_PAIRS).sort_values("pair")
     return Model(counts, vocabulary, restaurants, gains, np.append(held["pair"].to_numpy(np.int64), -1), np.append(held["gain"].to_numpy(float), 0))
 
@@ -254,7 +257,12 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         F.sum(F.log10((F.greatest(n - DISCOUNT, F.lit(0.0)) + unseen) / F.lit(STRENGTH + rare_total))).alias("rare"),
     )
     pairs = scored.select("score row", F.explode("word scores.pairs").alias("pair"))
-    gained = pairs.join(model.gains.select("pair", "gain").hint("shuffle_hash"), "pair").groupBy("score row").agg(F.sum("gain").alias("gain"))
+    sums = []
+    for i in range(PASSES):
+        part = F.col("pair") % PASSES == i
+        gains = model.gains.filter(part).select("pair", "gain").hint("shuffle_hash")
+        sums.append(stored(pairs.filter(part).join(gains, "pair").groupBy("score row").agg(F.sum("gain").alias("gain")), "text-gains"))
+    gained = reduce(DataFrame.union, sums).groupBy("score row").agg(F.sum("gain").alias("gain"))
     plus = lambda field, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(f"word scores.{field}"))
     return scored.join(rest, "score row", "left").join(gained, "score row", "left").select(
         *(quoted(c) for c in scored.columns if c not in ("word scores", "score row")), F.col("word scores.n_tokens").alias("n_tokens"),
