@@ -7,6 +7,8 @@ and the best of all curves are ranked by their exact cosine.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.frames import quoted, stored
 
-#: Curves, projected dimensions, bits of each, and rows in a block; a query meets its own block and both next to it.
+#: Curves, projected dimensions, bits of each, and rows in a block.
 CURVES, DIMENSIONS, BITS, BLOCK_ROWS = 12, 12, 5, 4000
+#: Share of each curve that a query meets at least, half on either side.  With a fixed number of rows, recall falls as a table grows.
+WINDOW = 0.1
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -87,6 +91,11 @@ def _nearest(k: int):
     return run
 
 
+def reach(rows: int, block_rows: int) -> int:
+    """Blocks that a query meets on either side of its own, on each curve of so many rows."""
+    return max(1, math.ceil(WINDOW / 2 * rows / block_rows))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a vector of the usual length, finite and not zero."""
     plain = vectors.filter(
@@ -128,7 +137,8 @@ def nearest(
     parts = parts.select("curve", "part", (ahead - F.col("first")).alias("shift"))
     block = F.floor((F.col("row") + F.col("shift")) / block_rows)
     blocks = ordered.join(F.broadcast(parts), ["curve", "part"]).select("curve", block.alias("block"), "node", "asks", "vector")
-    meets = F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1))))
+    around = reach(groups.count(), block_rows)
+    meets = F.explode(F.sequence(F.col("block") - around, F.col("block") + around))
     both = blocks.withColumn("asks", F.lit(False)).union(blocks.filter("asks").withColumn("block", meets))
     found = both.groupBy("curve", "block").applyInArrow(_nearest(k + 1), "query long, node long, score double")
 

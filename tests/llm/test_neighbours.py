@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.llm import neighbours
@@ -44,6 +45,30 @@ def test_recall_on_embeddings(spark, sf01):
     assert right / (5 * len(expected)) > 0.9
 
 
+def test_queries_meet_several_blocks(spark, sf01):
+    frame = spark.read.parquet(f"{sf01.replace('sf0.01', 'sf0.1')}/embeddings.parquet")
+    expected = brute_force({r.vec_id: r.embedding for r in frame.collect()}, [r.vec_id for r in frame.filter("vec_id % 50 = 0").collect()])
+    rows = neighbours.nearest(frame, F.col("vec_id") % 50 == 0, block_rows=50).collect()
+    assert sum(r.vec_id in {i for i, _ in expected[r.query_id]} for r in rows) / (5 * len(expected)) > 0.9
+
+
+@pytest.mark.parametrize("size", [50_000, 300_000])
+def test_recall_holds_as_tables_grow(size):
+    # Made-up vectors without any structure, the hardest case for curves.
+    vectors = np.random.default_rng(1).normal(size=(size, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.arange(0, size, size // 200)
+    near = vectors[queries] @ vectors.T
+    near[np.arange(len(queries)), queries] = -1
+    best = np.argpartition(-near, 5, axis=1)[:, :5]
+    met = np.zeros(best.shape, bool)
+    for curve in range(neighbours.CURVES):
+        block = np.empty(size, np.int64)
+        block[np.argsort(neighbours.curve_keys(vectors, curve), kind="stable")] = np.arange(size) // neighbours.BLOCK_ROWS
+        met |= np.abs(block[best] - block[queries][:, None]) <= neighbours.reach(size, neighbours.BLOCK_ROWS)
+    assert met.mean() > 0.9
+
+
 def test_hilbert_neighbours_are_adjacent_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = neighbours.hilbert_index(cells, 3)
