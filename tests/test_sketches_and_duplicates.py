@@ -85,6 +85,17 @@ def test_planted_near_duplicates_are_found(spark):
         assert found.count() >= 190
 
 
+def test_similar_pairs_within_one_template_are_found(spark):
+    # Made-up texts of one template: the two of each pair share three words of their own, and all others are less alike.
+    def text(pair, member):
+        own = {5: f"p{pair}", 15: f"q{pair}", 25: f"r{pair}", 35: f"s{pair}x{member}", 45: f"t{pair}x{member}"}
+        return " ".join(own.get(i, f"w{i}") for i in range(61))
+
+    df = spark.createDataFrame([(text(i, m),) for i in range(100) for m in (0, 1)], "reviewText string")
+    pairs = {frozenset((r.text_a, r.text_b)) for r in near_duplicates.near_duplicate_pairs(df).collect()}
+    assert pairs == {frozenset((text(i, 0), text(i, 1))) for i in range(100)}
+
+
 def test_near_duplicates_on_built_rows(spark):
     # Made-up review texts for the test: a template with one word changed, and unrelated texts.
     base = "the lid snapped shut and the hinge held firm after a month of daily use in the kitchen"
