@@ -19,8 +19,6 @@ from sentiflow.llm.frames import quoted
 
 Message = dict[str, str]
 Template = Callable[[list[Message]], str]
-#: Earlier turns that a template may look at, beside whether there are any.
-CONTEXT_TURNS = 8
 FORMATTED = (
     "conv_id long, place long, role string, formatted string, start long, text_start long, text_end long, "
     "in_loss boolean, rewrites_history boolean"
@@ -36,6 +34,17 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def looks_back(turns: int) -> Callable[[Template], Template]:
+    """Declare that what a message adds depends on so many turns before it at most, and changes none of them."""
+
+    def declare(template: Template) -> Template:
+        template.looks_back = turns
+        return template
+
+    return declare
+
+
+@looks_back(0)
 def marked_turns(messages: list[Message]) -> str:
     """The template used here: each turn between control strings, with control strings in its text escaped."""
     role = lambda m: escape(m["role"]).replace("\n", "<|nl|>")
@@ -64,14 +73,14 @@ def text_bounds(template: Template, before: list[Message], message: Message, spa
 
 def format_turns(
     turns: DataFrame, template: Template = marked_turns, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
-    text: str = "text", loss_role: str = "assistant", context_turns: int = CONTEXT_TURNS,
+    text: str = "text", loss_role: str = "assistant",
 ) -> DataFrame:
     """Format every conversation, one row per turn in the order of the output.
 
     ``formatted`` is the turn's span and ``start`` its offset in the conversation's output; the text stands
     from ``text_start`` to ``text_end`` of the span; ``in_loss`` marks turns of ``loss_role``, whose texts are
-    trained on.  Prefixes hold at most ``context_turns`` earlier turns, so cost and memory follow the number of
-    turns, however long a conversation is.  Turns go by number, null first; equal numbers by role and text, and
+    trained on.  Templates get all earlier turns, so cost grows with the square of a conversation's length, unless
+    they declare with ``looks_back`` how many they need.  Turns go by number, null first; equal numbers by role and text, and
     repeated rows are repeated turns.  Null roles and texts are empty; rows without a conversation form one.
     """
     rows = turns.select(
@@ -79,6 +88,8 @@ def format_turns(
         F.coalesce(quoted(role), F.lit("")).alias("role"), F.coalesce(quoted(text), F.lit("")).alias("text"),
     )
 
+    needed = getattr(template, "looks_back", None)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, before, place, start = (), [], 0, 0
         for batch in batches:
@@ -90,7 +101,10 @@ def format_turns(
                 span, rewrites = added(template, before, message)
                 a, b = text_bounds(template, before, message, span)
                 out.append((conversation, place, name, span, start, a, b, name == loss_role, rewrites))
-                before, place, start = [*before, message][-context_turns:], place + 1, start + len(span)
+                before.append(message)
+                if needed is not None:
+                    before = before[max(0, len(before) - needed) :]
+                place, start = place + 1, start + len(span)
             if out:
                 i, s, t = pa.int64(), pa.string(), pa.bool_()
                 kinds = (i, i, s, s, i, i, i, t, t)

@@ -42,3 +42,18 @@ def test_spans_of_other_templates(spark):
     assert [r.formatted[r.text_start : r.text_end] for r in rows] == [f"t{i}" for i in range(40)]
     assert rows[0].formatted == "RULES [user] t0 /" and not any(r.rewrites_history for r in rows)
     assert [r.rewrites_history for r in sorted(chat.format_turns(turns, forgets).collect(), key=lambda r: r.place)][:4] == [False, False, True, False]
+
+
+def test_templates_see_whole_conversations(spark):
+    def numbered(messages):
+        return "".join(f"{i} {messages[0]['text']} {m['text']};" for i, m in enumerate(messages))
+
+    def forgets_late(messages):
+        """Empties turns once twenty others follow them."""
+        return "".join(f"{m['text'] if len(messages) - i <= 20 else ''};" for i, m in enumerate(messages))
+
+    turns = spark.createDataFrame([t for t in TURNS if t[0] == 4], "conv_id long, turn long, role string, text string")
+    rows = sorted(chat.format_turns(turns, numbered).collect(), key=lambda r: r.place)
+    assert [r.formatted for r in rows][1:] == [f"{i} t0 t{i};" for i in range(1, 40)]
+    rows = sorted(chat.format_turns(turns, forgets_late).collect(), key=lambda r: r.place)
+    assert [r.rewrites_history for r in rows] == [i >= 20 for i in range(40)]
