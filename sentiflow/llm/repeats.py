@@ -4,7 +4,9 @@ Equal 50-byte strings have equal smallest 16-byte hashes, so each string is comp
 of the same smallest hash, its anchor.  Anchors that occur in one document settle at once.  The texts
 around the others are deduplicated and sorted in suffix arrays, built in two stages: suffixes smaller
 than their successors are sorted directly, the rest are induced by bucket scans.  Neighbours in that
-order with 50 common bytes are the same string.
+order with 50 common bytes are the same string.  Around the most frequent anchors, such as those of a line
+that many documents hold, nearly every text differs; their strings are compared one by one, by hash, so that
+no task has to hold all texts of an anchor.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ KEY = ["doc_id", "text_key"]
 
 #: Parts of the anchors that are compared one after the other, so that the shuffles of one at a time are on disk.
 PASSES = 4
+#: Most pieces of one anchor that are sorted together.
+SORTED_PIECES = 20_000
 
 
 def _words(data: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -101,13 +105,18 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.int64)
 
 
-def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
-    """For each 50-byte string of each piece, the smallest holder of any piece with the same string."""
+def joined_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces as one text, the number of 50-byte strings in each, and where these start in the text."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    text = np.frombuffer(b"".join(pieces), np.uint8)
     counts = lengths - STRING_BYTES + 1
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts)
+    return np.frombuffer(b"".join(pieces), np.uint8), counts, starts
+
+
+def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
+    """For each 50-byte string of each piece, the smallest holder of any piece with the same string."""
+    text, counts, starts = joined_strings(pieces)
     ends = np.cumsum(counts)
-    starts = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths) - lengths - (ends - counts), counts)
     number = np.full(len(text), -1, np.int64)
     number[starts] = np.arange(len(starts))
     order = suffix_order(text)
@@ -202,6 +211,33 @@ def _compare_pieces(table: pa.Table) -> pa.Table:
     return table.select(["anchor", "piece_key", "holder"]).append_column("earlier", spans)
 
 
+def _hash_strings(batches):
+    """Every 50-byte string of each piece: where it starts there, and its hash."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        text, counts, starts = joined_strings(batch.column("piece").to_pylist())
+        eights, hashes = _words(text), np.zeros(len(starts), np.uint64)
+        for at in (*range(0, STRING_BYTES - 8, 8), STRING_BYTES - 8):
+            hashes = (hashes ^ eights[starts + at]) * MULTIPLIERS[0]
+            hashes ^= hashes >> np.uint64(32)
+        row = pa.array(np.repeat(np.arange(batch.num_rows), counts))
+        at = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+        names = ["anchor", "piece_key", "holder"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(n).take(row) for n in names), pa.array(at), pa.array(hashes.view(np.int64))], names=[*names, "at", "string"]
+        )
+
+
+def _compare_strings(distinct: DataFrame) -> DataFrame:
+    """What ``_compare_pieces`` returns, for anchors with any number of pieces."""
+    strings = distinct.mapInArrow(_hash_strings, "anchor long, piece_key long, holder long, at long, string long")
+    firsts = strings.groupBy("anchor", "string").agg(F.min("holder").alias("first"))
+    span = F.struct(F.col("at").alias("from"), (F.col("at") + STRING_BYTES).alias("to"))
+    earlier = F.collect_list(F.when(F.col("first") < F.col("holder"), span)).alias("earlier")
+    return strings.join(firsts, ["anchor", "string"]).groupBy("anchor", "piece_key", "holder").agg(earlier)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans (``from``, ``to``) of each text, by doc_id and text_key, that earlier documents also hold."""
     spark = texts.sparkSession
@@ -225,18 +261,23 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(PASSES)).cast("int")
     pieces = stored(pieces.withColumns({"piece_key": F.xxhash64("piece"), "part": part}), "shared-pieces", "part")
+    frequent = stored(pieces.groupBy("anchor").count().filter(F.col("count") > SORTED_PIECES).select("anchor"), "frequent-anchors")
     spans = copies.select(*KEY, F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))
     for i in range(PASSES):
-        spans = spans.union(stored(_earlier_spans(pieces.filter(F.col("part") == i), buckets), "repeated-spans"))
+        spans = spans.union(stored(_earlier_spans(pieces.filter(F.col("part") == i), frequent, buckets), "repeated-spans"))
     return spans
 
 
-def _earlier_spans(pieces: DataFrame, buckets: int) -> DataFrame:
+def _earlier_spans(pieces: DataFrame, frequent: DataFrame, buckets: int) -> DataFrame:
     """Spans of these pieces, by text, whose strings an earlier document holds."""
-    distinct = pieces.groupBy("anchor", "piece_key").agg(F.min("doc_id").alias("holder"), F.first("piece").alias("piece"))
-    known = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")).applyInArrow(
+    distinct = lambda some: some.groupBy("anchor", "piece_key").agg(F.min("doc_id").alias("holder"), F.first("piece").alias("piece"))
+    many = not frequent.isEmpty()
+    few = pieces.join(F.broadcast(frequent), "anchor", "left_anti") if many else pieces
+    known = distinct(few).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")).applyInArrow(
         _compare_pieces, "anchor long, piece_key long, holder long, earlier array<struct<from: long, to: long>>"
     )
+    if many:
+        known = known.union(_compare_strings(distinct(pieces.join(F.broadcast(frequent), "anchor", "left_semi"))))
     spot = pieces.select(*KEY, "start", F.octet_length("piece").cast("long").alias("size"), "anchor", "piece_key")
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")))
     return (
