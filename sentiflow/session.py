@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,17 @@ def build_session(master: str = "local[*]", app_name: str = "sentiflow", shuffle
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Jobs that run inside have this setting."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Apply the one session setting the JSON validators rely on: duplicate keys are legal JSON."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

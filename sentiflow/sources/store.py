@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentiflow.session import list_dirs, list_files, path_exists, write_text_file
+from sentiflow.session import fresh_dir, list_dirs, list_files, path_exists, setting, write_text_file
 
 COMMITTED = "_COMMITTED"
 #: Folder of a micro-batch store with one empty file per committed batch, named ``<batch id>.<attempt>``.
@@ -104,3 +104,16 @@ def read_latest_batch(spark: SparkSession, root: str, fmt: str = "parquet") -> D
     """The newest committed batch: the current state of a continuously replaced result."""
     ids = committed_batches(spark, root)
     return read_batch(spark, root, ids[-1], fmt) if ids else None
+
+
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder, in a folder by ``parts`` if given, and read again.
+
+    The copy cuts the lineage, fixes rows and partitions for later passes, and outlives executors.
+    Shuffle files of the jobs that wrote it are removed at once, as nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path, partitionBy=parts or None, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
