@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sentiflow.session import fresh_dir
-
+from sentiflow.session import setting
+from sentiflow.sources.store import stored
 
 #: Rows whose results are in a Python worker's memory at once.
 RESULT_ROWS = 2000
@@ -50,30 +49,6 @@ def with_result(df: DataFrame, name: str, kind: T.DataType, compute: Callable[[p
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
-    """``df`` written to a new folder under the shared checkpoint folder, in a folder by ``parts`` if given, and read again.
-
-    The copy cuts the lineage, fixes rows and partitions for later passes, and outlives executors.
-    Shuffle files of the jobs that wrote it are removed at once, as nothing reads them again.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.parquet(path, partitionBy=parts or None, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str):
-    """Jobs that run inside have this setting."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def arrow_batches_of(spark: SparkSession, rows: int):
     """Hand at most ``rows`` rows at a time to Python while jobs run inside; for rows that hold large arrays."""
     return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
