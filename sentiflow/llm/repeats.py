@@ -142,36 +142,53 @@ def _send_anchors(buckets: int):
     """From texts to packed short anchors by bucket: each document's distinct ones, with how many it sends."""
 
     def run(batches):
-        for batch in batches:
-            found = [np.unique(short_anchors(anchors(text)[1], buckets)) for text in utf8(batch.column("text"))]
+        for number, batch in enumerate(batches):
+            keys, rows = np.unique(batch.column("row_key").to_numpy(), return_index=True)  # repeated rows send once
+            found = [np.unique(short_anchors(anchors(text)[1], buckets)) for text in utf8(batch.column("text").take(pa.array(rows)))]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            values = np.concatenate(found)
+            values = np.concatenate(found) if found else np.empty(0, np.int64)
             order = np.argsort(values >> 32, kind="stable")
             values, owner, bucket = values[order], owner[order], values[order] >> 32
-            keys = batch.column("row_key").to_numpy()
-            rows = []
+            out = []
             for part in np.split(np.arange(len(values)), np.flatnonzero(np.diff(bucket)) + 1) if len(values) else ():
                 owners, sent = np.unique(owner[part], return_counts=True)
-                rows.append((int(bucket[part[0]]), values[part].astype(np.uint32).tobytes(), keys[owners].tobytes(), sent.astype(np.int32).tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "anchors", "keys", "sent"])
+                sender = batch.column("part")[0].as_py() << 32 | number
+                out.append((sender, int(bucket[part[0]]), values[part].astype(np.uint32).tobytes(), keys[owners].tobytes(), sent.astype(np.int32).tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["sender", "bucket", "anchors", "keys", "sent"])
 
     return run
 
 
+def _numbers(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of one bucket, the anchors that several documents sent, by document."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    values, sent = joined("anchors", np.uint32), joined("sent", np.int32)
+    """Of one bucket: a bit for each anchor that was sent, set if another document sent it too.  Each row gets one answer."""
+    values = _numbers(table, "anchors", np.uint32)
     order = np.argsort(values, kind="stable")
     same = values[order[1:]] == values[order[:-1]]
     shared = np.zeros(len(values), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
-    kept = np.add.reduceat(shared.astype(np.int32), np.cumsum(sent) - sent)
-    some = kept > 0
-    whole = values[shared].astype(np.int64) | table.column("bucket")[0].as_py() << 32
-    lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(kept[some]))).astype(np.int32), whole)
-    return pa.table({"row_key": joined("keys", np.int64)[some], "anchors": lists})
+    ends = np.cumsum([len(sent) // 4 for sent in table.column("anchors").to_pylist()])
+    bits = pa.array([np.packbits(part).tobytes() for part in np.split(shared, ends[:-1])], pa.binary())
+    return table.select(["sender", "bucket", "keys", "sent"]).append_column("shared", bits)
+
+
+def _answers_by_document(table: pa.Table) -> pa.Table:
+    """Of one batch of documents: for each with a shared anchor, a bit for every distinct anchor in ascending order."""
+    table = table.sort_by("bucket")
+    keys, sent = _numbers(table, "keys", np.int64), _numbers(table, "sent", np.int32).astype(np.int64)
+    counts = [int(np.frombuffer(row, np.int32).sum()) for row in table.column("sent").to_pylist()]
+    bits = np.concatenate([np.unpackbits(np.frombuffer(row, np.uint8), count=n) for row, n in zip(table.column("shared").to_pylist(), counts)])
+    order = np.argsort(keys, kind="stable")
+    own = sent[order]
+    bits = bits[np.repeat((np.cumsum(sent) - sent)[order] - np.cumsum(own) + own, own) + np.arange(len(bits))]
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1))
+    parts = np.split(bits, np.cumsum(np.add.reduceat(own, firsts))[:-1])
+    rows = [(key, np.packbits(part).tobytes()) for key, part in zip(keys[order][firsts].tolist(), parts) if part.any()]
+    return pa.table([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["row_key", "shared"])
 
 
 def _cut_pieces(buckets: int):
@@ -179,11 +196,15 @@ def _cut_pieces(buckets: int):
 
     def run(batches):
         for batch in batches:
-            shared = batch.column("anchors")
             rows = []
-            for row, text in enumerate(utf8(batch.column("text"))):
+            for row, (text, answers) in enumerate(zip(utf8(batch.column("text")), batch.column("shared").to_pylist())):
                 starts, own = anchors(text)
-                for i in np.flatnonzero(np.isin(short_anchors(own, buckets), shared[row].values.to_numpy())).tolist():
+                distinct, which = np.unique(short_anchors(own, buckets), return_inverse=True)
+                shared = np.zeros(len(distinct), np.uint8)
+                for bits in answers:  # several if keys of different documents are equal by chance
+                    if len(bits) == -(-len(distinct) // 8):
+                        shared |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(distinct))
+                for i in np.flatnonzero(shared[which]).tolist():
                     start, end = int(starts[i]), int(starts[i + 1]) + STRING_BYTES - 1
                     rows.append((row, start, int(own[i]), text[start:end]))
             if rows:
@@ -249,14 +270,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     copies = stored(whole.join(firsts, ["text_key", "sum", "size"]).filter("doc_id > first").select(*KEY, "row_key", "size").distinct(), "text-copies")
 
     # Copies go as a whole, so their pieces needn't be compared.  Rows are told apart by a hash here, and so by id as well.
-    sent = texts.select("row_key", "text").mapInArrow(_send_anchors(buckets), "bucket long, anchors binary, keys binary, sent binary")
-    shared = sent.groupBy("bucket").applyInArrow(_shared_anchors, "row_key long, anchors array<long>")
-    wanted = shared.groupBy("row_key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    sent = texts.select(F.spark_partition_id().cast("long").alias("part"), "row_key", "text").mapInArrow(
+        _send_anchors(buckets), "sender long, bucket long, anchors binary, keys binary, sent binary"
+    )
+    answers = sent.groupBy("bucket").applyInArrow(_shared_anchors, "sender long, bucket long, keys binary, sent binary, shared binary")
+    wanted = answers.groupBy("sender").applyInArrow(_answers_by_document, "row_key long, shared binary")
+    wanted = wanted.groupBy("row_key").agg(F.collect_set("shared").alias("shared"))
     wanted = stored(wanted.join(copies.groupBy("row_key").agg(F.collect_set("doc_id").alias("copied")), "row_key", "left"), "shared-anchors")
     pieces = (
         texts.join(wanted.hint("shuffle_hash"), "row_key")
         .filter(F.col("copied").isNull() | ~F.array_contains("copied", F.col("doc_id")))
-        .select(*KEY, "text", "anchors")
+        .select(*KEY, "text", "shared")
         .mapInArrow(_cut_pieces(buckets), "doc_id long, text_key long, start long, anchor long, piece binary")
     )
     part = F.pmod(F.xxhash64("anchor", F.lit("part")), F.lit(PASSES)).cast("int")
