@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ from sentiflow.session import fresh_dir
 BLOCK_IDS, HELD_IDS = 1 << 16, 1 << 22
 #: Last number of each file, the size of its tail, and what stands for a missing document id.
 MARK, TAIL_BYTES, NO_ID = 0x31534449, 40, -(1 << 63)
+#: Numbers of whole bytes, by their bits; these need no packing.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
+#: The end of a word and the punctuation that closes it.
+CLOSING = r"([A-Za-z])([.,;:!?]+)$"
 #: Bytes of distinct words after which a worker forgets their token ids.
 REMEMBERED_BYTES = 32 << 20
 
@@ -45,6 +51,8 @@ def bits_for(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The ids in ``bits`` bits each, lowest first; at most 32 bits."""
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     groups = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     groups.reshape(-1)[: len(ids)] = ids
     out = np.zeros((len(groups), bits), np.uint8)
@@ -58,6 +66,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed bytes."""
+    if bits in WHOLE:
+        return np.frombuffer(data, WHOLE[bits], count).astype(np.uint32)
     groups = -(-count // 8)
     packed = np.zeros(groups * bits, np.uint8)
     held = np.frombuffer(data, np.uint8)[: len(packed)]
@@ -73,59 +83,74 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1)[:count]
 
 
-class Words(dict):
-    """Distinct words met so far, numbered in order, with the token ids of each."""
+class Parts(dict):
+    """Words and closing punctuation met so far, numbered in order, with the token ids of each."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.bytes, self.new = tokenizer, 0, []
         self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        self.bytes += len(word)
+    def __missing__(self, part: bytes) -> int:
+        self[part] = number = len(self)
+        self.new.append(part.decode("utf-8", "replace"))
+        self.bytes += len(part)
         return number
 
     def encode_new(self) -> None:
-        texts = [w.decode("utf-8", "replace") for w in self.new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        self.lengths = np.concatenate((self.lengths, np.fromiter(map(len, found), np.int64, len(found))))
         self.new = []
 
 
-def encode_texts(texts: list[bytes | None], words: Words, end_id: int | None) -> list[np.ndarray]:
-    """Token ids of each text, and the end id.
-
-    A vocabulary that drops white space tokenizes each word on its own, so each distinct word is encoded once.
-    """
-    if words.bytes > REMEMBERED_BYTES:
-        words.clear()
-        words.__init__(words.tokenizer)
-    numbers = []
-    for text in texts:
-        split = (text or b"").split()
-        numbers.append(np.fromiter(map(words.__getitem__, split), np.int64, len(split)))
-    words.encode_new()
-    starts, out = np.cumsum(words.lengths) - words.lengths, []
+def joined(ids: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of lists of these lengths, which follow one another in ``ids``, the chosen ones one after the other."""
+    own = lengths[chosen]
+    places = np.repeat((np.cumsum(lengths) - lengths)[chosen] - np.cumsum(own) + own, own)
+    return ids[places + np.arange(len(places))]
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of runs of so many values."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[np.cumsum(counts)], prepend=0)
+
+
+def encode_texts(texts: pa.Array, known: Parts, end_id: int | None) -> list[np.ndarray]:
+    """Token ids of each text, and the end id."""
+    if known.bytes > REMEMBERED_BYTES:
+        known.clear()
+        known.__init__(known.tokenizer)
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    halves = pc.split_pattern(pc.replace_substring_regex(words.dictionary, CLOSING, r"\1 \2"), " ")
+    parts = halves.flatten().dictionary_encode()
+    numbers = np.fromiter(map(known.__getitem__, utf8(parts.dictionary)), np.int64, len(parts.dictionary))[parts.indices.to_numpy()]
+    known.encode_new()
+    ids, lengths = joined(known.ids, known.lengths, numbers), sums(known.lengths[numbers], pc.list_value_length(halves).to_numpy())
+    chosen = words.indices.to_numpy()
+    ends = np.cumsum(sums(lengths[chosen], pc.list_value_length(split).to_numpy()))
     last = np.array([] if end_id is None else [end_id], np.uint32)
-    for row in numbers:
-        lengths = words.lengths[row]
-        places = np.repeat(starts[row] - np.cumsum(lengths) + lengths, lengths)
-        out.append(np.concatenate((words.ids[places + np.arange(len(places))], last)))
-    return out
+    return [np.concatenate((own, last)) for own in np.split(joined(ids, lengths, chosen), ends[:-1])]
+
+
+def check_splits_words(tokenizer: Tokenizer) -> None:
+    """Fail for a tokenizer whose ids for a word, or for punctuation, depend on what is next to it."""
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if ids("One two, three?! \n") != ids("One") + ids("two") + ids(",") + ids("three") + ids("?!"):
+        raise ValueError("token files need a tokenizer that drops white space and splits words from punctuation")
 
 
 #: The tokenizer and words of this Python worker, by the tokenizer's definition.
-_REMEMBERED: dict[str, Words] = {}
+_REMEMBERED: dict[str, Parts] = {}
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids``: ``length`` and ``packed`` token ids of each whole text.
 
-    ``tokenizer`` is the definition (JSON) of one that drops white space.  Strings of special tokens are
-    ordinary text.  A null text is empty.  ``end_id`` follows each text.  A column called ``ids`` is replaced.
+    ``tokenizer`` is the definition (JSON) of one that drops white space and splits words from punctuation, so that
+    each distinct word is encoded once.  Strings of special tokens are ordinary text.  A null text is empty.  ``end_id`` follows each text.  A column called ``ids`` is replaced.
     """
+    check_splits_words(Tokenizer.from_str(tokenizer))
     bits = bits_for(Tokenizer.from_str(tokenizer).get_vocab_size())
 
     def compute(batch: pa.RecordBatch) -> list[dict]:
@@ -133,8 +158,8 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int | None = None, text: str
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             own = Tokenizer.from_str(tokenizer)
             own.encode_special_tokens = True
-            _REMEMBERED[tokenizer] = Words(own)
-        found = encode_texts(utf8(batch.column(text)), _REMEMBERED[tokenizer], end_id)
+            _REMEMBERED[tokenizer] = Parts(own)
+        found = encode_texts(batch.column(text), _REMEMBERED[tokenizer], end_id)
         return [{"length": len(f), "packed": pack(f, bits)} for f in found]
 
     packed = T.StructType([T.StructField("length", T.LongType()), T.StructField("packed", T.BinaryType())])
