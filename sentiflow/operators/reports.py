@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiflow.functions.labels import class_name
+from sentiflow.functions.labels import CLASS_NAMES, class_name
 from sentiflow.functions.time import unix_date_of_timestamp, utc_day_of_timestamp
 from sentiflow.schemas import PREDICTION_FIELDS
 
@@ -253,3 +253,29 @@ def product_daily_negative_alerts(df: DataFrame, lookback_days: int = 7, jump: f
         prior_share.alias("prior_negative_share"),
         F.coalesce(share - prior_share >= F.lit(jump), F.lit(False)).alias("alert"),
     )
+
+
+def dashboard_figures(df: DataFrame) -> DataFrame:
+    """The figures of the live and the daily dashboard as rows: report, date, predicted_sentiment, count.
+
+    ``overall`` has a row for each class value that occurs.  ``daily`` has one for each of the three classes and
+    every scoring day, also where the count is 0; documents without a scoring time form a day of their own.
+    Both come from one count per day and class.
+    """
+    counts = daily_class_counts(df)
+    overall = counts.groupBy("predicted_sentiment").agg(F.sum("count").alias("count"))
+    classes = F.explode(F.array(*(F.lit(float(c)) for c in sorted(CLASS_NAMES)))).alias("class")
+    of_class = F.coalesce(F.sum(F.when(F.col("predicted_sentiment") == F.col("class"), F.col("count"))), F.lit(0))
+    daily = counts.select("*", classes).groupBy("date", "class").agg(of_class.alias("count"))
+    return overall.select(F.lit("overall").alias("report"), F.lit(None).cast("string").alias("date"), "predicted_sentiment", "count").union(
+        daily.select(F.lit("daily"), "date", "class", "count")
+    )
+
+
+def latest_reviews(df: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` reviews scored last, with all their columns; rows that differ only in ``_id`` are one, under the smallest.
+
+    Lists can be merged: the latest reviews of two lists are those of all rows behind them, in any order.
+    """
+    reviews = df.groupBy(*PREDICTION_FIELDS).agg(F.min("_id").alias("_id"))
+    return reviews.orderBy(F.col(TS).desc_nulls_last(), "_id").limit(n)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentiflow.functions.json import is_json_object_text, is_strict_json
+from sentiflow.functions.text import strip_whitespace
 from sentiflow.operators import corpus_stats, features, near_duplicates, prepare, sketches, split
-from sentiflow.operators.messages import publish_values
+from sentiflow.operators.messages import decoded_fields, publish_values
 from sentiflow.plans.inputs import corpus
 from sentiflow.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from sentiflow.session import fresh_dir, write_report
-from sentiflow.sources.jsonl import read_jsonl, write_jsonl
+from sentiflow.sources.jsonl import read_jsonl
+from sentiflow.sources.store import latest_version, read_batches, table_home, write_version
 
 log = logging.getLogger(__name__)
 
@@ -52,22 +55,51 @@ def dedupe_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as JSON lines to a fresh folder and read it back with the declared schema."""
-    out = fresh_dir(spark, "corpus_jsonl")
-    write_jsonl(corpus(spark, data_dir), out)
-    return read_jsonl(spark, out, REVIEW_SCHEMA)
+    """Write the corpus as JSON lines, replacing the earlier ones for readers, and read it back with the declared schema."""
+    return read_jsonl(spark, write_version(corpus(spark, data_dir), table_home(spark, data_dir, "corpus_jsonl"), "json"), REVIEW_SCHEMA)
+
+
+def corpus_from_lines(lines: str, archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a folder of corpus lines with archived lines (column ``line``), and the lines that are no JSON objects.
+
+    Each distinct record comes once, with ``n_corpus`` and ``n_archive``, the lines of either folder that hold it.
+    Lines that differ only in key order, escapes or unknown keys are one record.
+    """
+    usable = is_strict_json(strip_whitespace("line")) & is_json_object_text(strip_whitespace("line"))
+    checked = archive.select("line", F.coalesce(usable, F.lit(False)).alias("usable"))
+    counted = lambda df, *counts: df.select(*REVIEW_FIELDS, *(F.lit(n).cast("long").alias(c) for n, c in zip(counts, ("n_corpus", "n_archive"))))
+    both = counted(read_jsonl(archive.sparkSession, lines), 1, 0).union(counted(decoded_fields(checked.where("usable"), F.col("line")), 0, 1))
+    merged = both.groupBy(*REVIEW_FIELDS).agg(F.sum("n_corpus").alias("n_corpus"), F.sum("n_archive").alias("n_archive"))
+    return merged, checked.where(~F.col("usable")).select("line")
+
+
+def refresh_corpus_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the corpus from its JSON lines and those archived from the topic, each record once.
+
+    Readers of the merged corpus see the new version once it is complete.  Lines of the archive that are no review
+    objects are kept in a table of their own.
+    """
+    from sentiflow.plans.stream_jobs import archive_feed
+
+    corpus_json_roundtrip(spark, data_dir)
+    lines = latest_version(spark, table_home(spark, data_dir, "corpus_jsonl"))
+    archived = read_batches(spark, archive_feed(spark, data_dir), "line string", "text")
+    archived = spark.createDataFrame([], "line string") if archived is None else archived.select("line")
+    merged, set_aside = corpus_from_lines(lines, archived)
+    write_version(set_aside, table_home(spark, data_dir, "unusable_archive_lines"))
+    path = write_version(merged, table_home(spark, data_dir, "merged_corpus"), "json")
+    return read_jsonl(spark, path, T.StructType([*REVIEW_SCHEMA.fields, T.StructField("n_corpus", T.LongType()), T.StructField("n_archive", T.LongType())]))
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split 80/10/10 into train, test1 and test2 by content hash (seed 42) and write each split
-    as its own JSON-lines folder; row counts per split are observed during the write."""
-    out = fresh_dir(spark, "splits")
+    as its own JSON-lines folder, replacing the earlier splits for readers; row counts per split are observed during the write."""
     obs = Observation("split_counts")
     labelled = split.hash_split(corpus(spark, data_dir), split.SPLIT_NAMES, seed=42)
     observed = labelled.observe(
         obs, *[F.count_if(F.col("split") == name).alias(name) for name in split.SPLIT_NAMES]
     )
-    write_jsonl(observed, out, partition_by=["split"])
+    out = write_version(observed, table_home(spark, data_dir, "splits"), "json", partition_by=["split"])
     write_report(spark, out, {"rows_per_split": obs.get})
     log.info("split row counts: %s", obs.get)
     schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("split", T.StringType())])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sentiflow.operators import evaluation, reports
 from sentiflow.plans.inputs import predictions
 from sentiflow.schemas import PREDICTION_FIELDS
-from sentiflow.session import fresh_dir
-from sentiflow.sources.store import write_version
+from sentiflow.sources.store import table_home, write_version
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +79,7 @@ def rolling_sentiment_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse retried copies and write the result as a new committed version of the store."""
-    root = fresh_dir(spark, "deduped_store")
+    root = table_home(spark, data_dir, "deduplicated_store")
     path = write_version(reports.dedupe_predictions(predictions(spark, data_dir)), root)
     log.info("deduplicated store written to %s", path)
     return spark.read.parquet(path).select("_id", *PREDICTION_FIELDS)
@@ -93,9 +92,8 @@ def export_lines(df: DataFrame) -> DataFrame:
 
 
 def export_predictions_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the store as JSON lines to a fresh folder; returns each document's id and line."""
-    out = fresh_dir(spark, "predictions_jsonl")
-    export_lines(predictions(spark, data_dir)).write.mode("errorifexists").text(out)
+    """Export the store as JSON lines, replacing the earlier export for readers; returns each document's id and line."""
+    out = write_version(export_lines(predictions(spark, data_dir)), table_home(spark, data_dir, "predictions_jsonl"), "text")
     lines = spark.read.text(out)
     return lines.select(F.get_json_object("value", "$._id").alias("_id"), F.col("value").alias("line"))
 

@@ -139,6 +139,36 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one step, so that readers see all of it or nothing; False if it already exists."""
+    fs, target = _fs_and_path(spark, path)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text_file(spark, draft, text)
+    _, source = _fs_and_path(spark, draft)
+    if not fs.exists(target) and fs.rename(source, target):
+        return True
+    fs.delete(source, False)
+    return False
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of the data files in a folder; names that start with ``_`` or ``.`` are no data."""
+    fs, p = _fs_and_path(spark, path)
+    files = [f for f in fs.listStatus(p) if f.isFile() and f.getPath().getName()[0] not in "_."]
+    return sum(f.getLen() for f in files), len(files)
+
+
 def write_report(spark: SparkSession, folder: str, report: dict) -> str:
     """Write a job's small summary (counts, accuracies) as ``_REPORT.json`` in its output folder.
 

@@ -15,7 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sentiflow.functions.labels import training_label
 from sentiflow.functions.time import utc_day_of_timestamp
-from sentiflow.sources.store import write_batch_once
+from sentiflow.operators.reports import latest_reviews
+from sentiflow.sources.document_store import DocumentStore
+from sentiflow.sources.store import latest_batch, read_batch, write_batch_once
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,16 @@ def store_stream(predictions: DataFrame, store_root: str, audit_root: str, check
     return predictions.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
 
 
+def document_stream(predictions: DataFrame, documents: DocumentStore, checkpoint: str) -> DataStreamWriter:
+    """Put prediction documents into a document store; an empty micro-batch writes nothing."""
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            documents.put(batch, batch_id)
+
+    return predictions.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+
+
 def _publish_complete(result: DataFrame, state_root: str, checkpoint: str) -> DataStreamWriter:
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, state_root, batch_id)
@@ -92,3 +104,19 @@ def live_product_sentiment(predictions: DataFrame, state_root: str, checkpoint:
         F.count_if(p == 2).alias("n_positive"),
     )
     return _publish_complete(per_product, state_root, checkpoint)
+
+
+def live_recent_reviews(predictions: DataFrame, state_root: str, checkpoint: str, n: int = 20) -> DataStreamWriter:
+    """The latest ``n`` reviews, published as a whole after every micro-batch.
+
+    The only state is the list itself: each batch's own latest reviews are merged with it, so it stays as small as
+    it is shown, and a restart goes on with the last published list.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows, previous = latest_reviews(batch, n), latest_batch(batch.sparkSession, state_root, before=batch_id)
+        if previous is not None:
+            rows = latest_reviews(rows.unionByName(read_batch(batch.sparkSession, state_root, previous)), n)
+        write_batch_once(rows, state_root, batch_id)
+
+    return predictions.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
