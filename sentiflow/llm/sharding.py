@@ -18,6 +18,8 @@ from sentiflow.llm.frames import documents, stored, with_result
 
 #: Rows that are permuted together after the exchange, about; largest population that numpy draws from.
 BLOCK_ROWS, NUMPY_POPULATION = 250_000, 10**9
+#: Bits of Spark's increasing row ids that count the rows of a partition.
+ROW_BITS = 33
 
 
 def even_sizes(total: int, parts: int) -> np.ndarray:
@@ -60,6 +62,14 @@ def matrix_row(before: np.ndarray, sizes: np.ndarray, partition: int, seed: int)
     return sizes
 
 
+def scattered(numbers: np.ndarray, seed: int) -> np.ndarray:
+    """A number for each that looks random and is the same in every run, by mixing its bits."""
+    out = (numbers.astype(np.uint64) + np.uint64(seed + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        out = (out ^ (out >> np.uint64(shift))) * np.uint64(factor)
+    return (out >> np.uint64(1)).astype(np.int64)
+
+
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Put every row into one of ``shards`` shards, sizes at most one apart, in uniformly random order.
 
@@ -67,37 +77,36 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     replaced.  Equal rows are dealt one by one.  The input is written once, so that a task that runs
     again sees the same rows in the same order.
     """
-    rows = stored(df.drop("shard", "slot"), "shard-input")
-    source = F.spark_partition_id()
+    # A row is known by the partition that wrote it and its place there, however later tasks cut the written files.
+    rows = stored(df.drop("shard", "slot").withColumn("source row", F.monotonically_increasing_id()), "shard-input")
+    source = F.shiftright("source row", ROW_BITS)
     counts = {r.source: r.n for r in rows.groupBy(source.alias("source")).agg(F.count("*").alias("n")).collect()}
     before = np.concatenate(([0], np.cumsum([counts.get(i, 0) for i in range(max(counts, default=-1) + 1)]))).astype(np.int64)
     blocks = max(1, -(-int(before[-1]) // shards // block_rows))
     shard_sizes = even_sizes(int(before[-1]), shards)
     sizes = np.concatenate([even_sizes(int(n), blocks) for n in shard_sizes])
     firsts = np.concatenate([np.cumsum(part) - part for part in np.split(sizes, shards)])
-    kind = T.StructType([T.StructField(n, T.LongType()) for n in ("block", "first", "order", "source", "row")])
-    plans: dict[int, list] = {}
+    kind = T.StructType([T.StructField(n, T.LongType()) for n in ("block", "first", "order")])
+    plans: dict[int, np.ndarray] = {}
 
     def place(batch: pa.RecordBatch) -> pa.Array:
-        partition = batch.column(batch.num_columns - 1)[0].as_py()
-        if partition not in plans:
-            rng = np.random.default_rng([seed, partition])
-            blocks_of_rows = np.repeat(np.arange(len(sizes)), matrix_row(before, sizes, partition, seed))
-            plans.clear()
-            plans[partition] = [rng.permutation(blocks_of_rows), rng, 0]
-        block_of_row, rng, done = plans[partition]
-        row = np.arange(done, done + batch.num_rows)
-        plans[partition][2] += batch.num_rows
-        block = block_of_row[row]
-        order = rng.integers(0, 1 << 62, len(row))
-        columns = (block, firsts[block], order, np.full(len(row), partition), row)
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=kind.names)
-
-    placed = with_result(rows.withColumn("source partition", source), "place in shards", kind, place)
-    within = Window.partitionBy("place in shards.block").orderBy("place in shards.order", "place in shards.source", "place in shards.row")
+        place = batch.column("source row").to_numpy()
+        partition, row = place >> ROW_BITS, place & ((1 << ROW_BITS) - 1)
+        block = np.empty(len(row), np.int64)
+        for number in np.unique(partition).tolist():
+            if number not in plans:
+                plans.clear()
+                dealt = np.repeat(np.arange(len(sizes)), matrix_row(before, sizes, number, seed))
+                plans[number] = np.random.default_rng([seed, number]).permutation(dealt)
+            own = partition == number
+            block[own] = plans[number][row[own]]
+        return pa.StructArray.from_arrays([pa.array(c) for c in (block, firsts[block], scattered(place, seed))], names=kind.names)
+
+    placed = with_result(rows, "place in shards", kind, place)
+    within = Window.partitionBy("place in shards.block").orderBy("place in shards.order", "source row")
     slot = F.col("place in shards.first") + F.row_number().over(within) - 1
     shard = F.floor(F.col("place in shards.block") / blocks).cast("int")
-    return placed.withColumns({"shard": shard, "slot": slot}).drop("place in shards", "source partition")
+    return placed.withColumns({"shard": shard, "slot": slot}).drop("place in shards", "source row")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,25 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert len(tokens) == 5 and all(t.exact and t.n_tokens == len(t.token_ids) > 0 for t in tokens)
 
 
+def test_repeated_rows_extra_columns_and_an_empty_table(spark, tmp_path):
+    rng = random.Random(2)
+    some = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80))
+    one, two, three = some(), some(), some()
+    # The third id has a copy of the first text and one of its own; the last text is in no known letters.
+    rows = [(1, one, "en"), (1, one, "en"), (2, one, "en"), (3, one, "en"), (3, two, "en"), (4, three, None), (4, three, None), (5, "\u4f60\u597d " * 40, None)]
+    folder, schema = str(tmp_path), "doc_id long, text string, lang string, source string, n_chars long, spans int, leads int, language int"
+    docs = spark.createDataFrame([(*r, "s", len(r[1]), 1, 2, 3) for r in rows], schema)
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = corpus_pipeline.one_of_each_group(spark, corpus_pipeline.known_language(spark, docs, folder), folder)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, one), (3, one), (3, two), (4, three)])
+    for table in (kept, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            table = corpus_pipeline.stored(stage(spark, table, folder), name)
+            assert name == "tokens" or table.columns == docs.columns
+    assert table.count() == 0
+
+
 def test_sample_documents(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert 0 < result.count() < 200 and result.filter("not exact").count() == 0
