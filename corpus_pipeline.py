@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder, and
 returns a DataFrame.  All but the last return the columns of the documents.  ``run`` writes each
-stage's result as Parquet under the shared checkpoint folder and hands it to the next.
+stage's result as Parquet under the shared checkpoint folder and hands it to the next.  Extra columns stay,
+and an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from sentiflow.llm.frames import documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told.
+    """Drop documents that are in none of the languages learned from the labelled ones.
 
-    The languages are learned from the labelled documents; where none is labelled, all documents stay.
+    Those are texts without a letter, and texts that share no frequent letter sequence with any language.
+    Where no document is labelled, every text with a letter stays.  Repeated rows are judged alike.
     """
     model = language_id.fit(docs.filter(~language_id.held_out()))
     if not model.languages:
-        return docs
+        return docs.filter(F.col("text").rlike("\\p{L}"))
     found = language_id.identify(docs, model, name="found language")
-    return found.filter(F.col("found language.lang") != language_id.UNDETERMINED).select(docs.columns)
+    known = (F.col("found language.lang") != language_id.UNDETERMINED) & (F.col("found language.score") > 0)
+    return found.filter(known).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.filter("doc_id <> component_id").select("doc_id").hint("shuffle_hash")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep the document with the smallest id.
+
+    Rows that repeat an id and its text become one.  Documents without an id stay.  An id with several texts goes only if none of them leads its group.
+    """
+    groups = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"))
+    others = groups.filter("not leads").select("doc_id").hint("shuffle_hash")
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("key of text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "key of text"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
