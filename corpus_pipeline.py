@@ -36,10 +36,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Rows that repeat an id and its text become one.  Documents without an id stay.  An id with several texts goes only if none of them leads its group.
     """
-    groups = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"))
-    others = groups.filter("not leads").select("doc_id").hint("shuffle_hash")
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("key of text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "key of text"]).select(docs.columns)
+    leads = F.max(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = stored(simhash.near_duplicates(docs).groupBy("doc_id").agg(leads, (F.count("*") > 1).alias("repeated")), "near-duplicate-ids")
+    others = ids.filter("not leads").select("doc_id").hint("shuffle_hash")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    if ids.filter("repeated").isEmpty():
+        return kept
+    return kept.withColumn("key of text", F.xxhash64("text")).dropDuplicates(["doc_id", "key of text"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
