@@ -1,6 +1,7 @@
 """JSON-lines files: the corpus and split format.
 
-Reads always take an explicit schema, so there is no inference scan and types never drift.
+Reads always take an explicit schema, so there is no inference scan and types never drift.  Jobs write them as
+versions of a table, with ``store.write_version``.
 """
 
 from __future__ import annotations
@@ -14,15 +15,3 @@ from sentiflow.schemas import REVIEW_SCHEMA
 def read_jsonl(spark: SparkSession, path: str, schema: StructType = REVIEW_SCHEMA) -> DataFrame:
     """Read a JSON-lines file or folder with a declared schema (never inferred)."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-
-
-def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write JSON lines to a new folder; null fields are omitted from each line.
-
-    Jobs replace earlier output by writing to a fresh folder, never by deleting the old one.
-    """
-    writer = df.write.mode(mode).option("encoding", "UTF-8")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
