@@ -30,7 +30,8 @@ from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
 VOCABULARY, HELD_PAIRS = 200_000, 1_000_000
 #: Parts in which the other pairs are joined, one after another, to need less disk.
 PASSES = 4
-DISCOUNT, STRENGTH = 0.75, 1.0
+#: With this discount the seating's exact distribution has a closed form.
+DISCOUNT, STRENGTH = 0.5, 1.0
 SWEEPS, AVERAGED_SWEEPS = 4, 3
 END = xxhash.xxh64_intdigest(b" ") - (1 << 63)
 
@@ -120,21 +121,41 @@ class Model:
     held_pairs: np.ndarray
     held_gains: np.ndarray
 
+
+def log_factorials(n: np.ndarray) -> np.ndarray:
+    """ln(n!) by Stirling's series, right to ten digits; small numbers are first raised by eight."""
+    n = np.asarray(n, float)
+    x = n + 9
+    series = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return series - np.log(np.multiply.reduce([n + i for i in range(1, 9)]))
+
+
 def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Tables that this many customers of one dish open, one restaurant and dish per element.
+    """Draw the number of tables that this many customers of one dish sit at, one restaurant and dish per element.
 
-    ``new`` is the weight of a new table that serves the dish, against the customers seated less the
-    discount for each table.  From the fortieth customer on, groups of a twentieth of those seated come at once.
+    This is a Gibbs step for all customers of the dish at once, given everyone else.  ``new`` is the weight of a table.
+    Seatings of n customers at t tables weigh new^t times the generalised Stirling number of n and t, which for a
+    discount of 1/2 is (2n-t-1)! / ((n-t)! (t-1)!) times 4^t, up to a factor without t.  That is a Poisson
+    distribution of t-1 times a factor with one peak, so Poisson draws are accepted with that factor over its peak.
     """
     tables = (customers > 0).astype(np.int64)
-    seated, active = 1, np.flatnonzero(customers > 1)
-    while len(active):
-        group, weight = max(1, seated // 20), new[active]
-        chance = weight / (seated - DISCOUNT * tables[active] + weight)
-        arriving = np.minimum(group, customers[active] - seated)
-        tables[active] += rng.random(len(active)) < chance if group == 1 else rng.binomial(arriving, chance)
-        seated += group
-        active = active[customers[active] > seated]
+    waiting = np.flatnonzero(customers > 1)
+    n, rate = customers[waiting], 2 * new[waiting]
+    # The most likely number of further tables, where one more is as likely as one less.
+    b = 2 * n - 1 + 2 * rate
+    mean = 4 * rate * n / (b + np.sqrt(b * b - 8 * rate * n))
+    tilt = np.log(2 * rate / mean)
+    height = lambda k, n, tilt: k * tilt + log_factorials(2 * n - 2 - k) - log_factorials(n - 1 - k)
+    # The factor peaks there too, where its growth per table, 2 rate / mean * (n-1-k) / (2n-2-k), falls to one.
+    growth = np.maximum(2 * rate / mean, 2)
+    top = np.clip(np.ceil((n - 1) * (growth - 2) / (growth - 1)), 0, n - 1)
+    limit = height(top, n, tilt)
+    while len(waiting):
+        k = rng.poisson(mean)
+        fits = k < n
+        fits[fits] = np.log(rng.random(fits.sum())) < height(k[fits], n[fits], tilt[fits]) - limit[fits]
+        tables[waiting[fits]] += k[fits]
+        waiting, n, mean, tilt, limit = (x[~fits] for x in (waiting, n, mean, tilt, limit))
     return tables
 
 

@@ -49,16 +49,26 @@ def test_held_and_joined_pairs_score_alike(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1])
 
 
-def test_tables_follow_the_restaurant_process():
-    rng = np.random.default_rng(2)
-    slow = []
-    for _ in range(3000):
-        tables = 1
-        for seated in range(1, 400):
-            tables += rng.random() * (seated - word_model.DISCOUNT * tables + 1.5) < 1.5
-        slow.append(tables)
-    fast = word_model.seat(rng, np.full(3000, 400), np.full(3000, 1.5))
-    assert abs(fast.mean() - np.mean(slow)) < 0.3
+@pytest.mark.parametrize("customers", [2, 3, 10, 100, 400])
+@pytest.mark.parametrize("new", [1e-9, 0.1, 1.5, 40, 1e5])
+def test_tables_follow_their_conditional_distribution(customers, new):
+    # Weights of all seatings with so many tables: one more customer opens a table or joins one of those there.
+    tables = np.arange(customers + 1)
+    weights = (tables == 1).astype(float)
+    for seated in range(1, customers):
+        joined = weights * np.maximum(seated - word_model.DISCOUNT * tables, 0)
+        weights = joined + new * np.append(0, weights[:-1])
+        weights /= weights.sum()
+    mean = weights @ tables
+    spread = weights @ (tables - mean) ** 2
+    drawn = word_model.seat(np.random.default_rng(2), np.full(20_000, customers), np.full(20_000, float(new)))
+    assert abs(drawn.mean() - mean) < 5 * (spread / 20_000) ** 0.5 + 1e-3
+    assert abs(drawn.var() - spread) < 0.1 * spread + 2e-3
+
+
+def test_tables_of_very_frequent_words():
+    drawn = word_model.seat(np.random.default_rng(2), np.full(5000, 10**9), np.full(5000, 1.5))
+    assert abs(drawn.mean() - 4) < 0.15
 
 
 def test_odd_rows(spark):
