@@ -34,17 +34,6 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
-def looks_back(turns: int) -> Callable[[Template], Template]:
-    """Declare that what a message adds depends on so many turns before it at most, and changes none of them."""
-
-    def declare(template: Template) -> Template:
-        template.looks_back = turns
-        return template
-
-    return declare
-
-
-@looks_back(0)
 def marked_turns(messages: list[Message]) -> str:
     """The template used here: each turn between control strings, with control strings in its text escaped."""
     role = lambda m: escape(m["role"]).replace("\n", "<|nl|>")
@@ -57,16 +46,14 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unescape(role.replace("<|nl|>", "\n")), unescape(text)
 
 
-def added(template: Template, before: list[Message], message: Message) -> tuple[str, bool]:
-    """What a message adds to the output, and whether it changed what was there."""
-    old, new = template(before), template([*before, message])
-    same = new.startswith(old)
-    return (new[len(old) :] if same else new), not same
+def added(old: str, new: str) -> str:
+    """What a longer prefix adds to the output of a shorter one; all of it if it rewrites what was there."""
+    return new[len(old) :] if new.startswith(old) else new
 
 
-def text_bounds(template: Template, before: list[Message], message: Message, span: str) -> tuple[int, int]:
+def text_bounds(template: Template, before: list[Message], old: str, message: Message, span: str) -> tuple[int, int]:
     """Where the message's text stands in its span, found by rendering two one-letter texts in its place."""
-    one, two = (added(template, before, message | {"text": letter})[0] for letter in "ab")
+    one, two = (added(old, template([*before, message | {"text": letter}])) for letter in "ab")
     head = next((i for i, (x, y) in enumerate(zip(one, two)) if x != y), len(one))
     return head, max(head, len(span) - (len(one) - head - 1))
 
@@ -79,8 +66,8 @@ def format_turns(
 
     ``formatted`` is the turn's span and ``start`` its offset in the conversation's output; the text stands
     from ``text_start`` to ``text_end`` of the span; ``in_loss`` marks turns of ``loss_role``, whose texts are
-    trained on.  Templates get all earlier turns, so cost grows with the square of a conversation's length, unless
-    they declare with ``looks_back`` how many they need.  Turns go by number, null first; equal numbers by role and text, and
+    trained on.  ``rewrites_history`` marks turns that change the output of turns before them.  The template renders
+    every prefix of a conversation, so cost grows with the square of its length.  Turns go by number, null first; equal numbers by role and text, and
     repeated rows are repeated turns.  Null roles and texts are empty; rows without a conversation form one.
     """
     rows = turns.select(
@@ -88,22 +75,20 @@ def format_turns(
         F.coalesce(quoted(role), F.lit("")).alias("role"), F.coalesce(quoted(text), F.lit("")).alias("text"),
     )
 
-    needed = getattr(template, "looks_back", None)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, before, place, start = (), [], 0, 0
+        current, before, old, place, start = (), [], "", 0, 0
         for batch in batches:
             out = []
             for conversation, name, said in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if current != (conversation,):
-                    current, before, place, start = (conversation,), [], 0, 0
+                    current, before, old, place, start = (conversation,), [], template([]), 0, 0
                 message = {"role": name, "text": said}
-                span, rewrites = added(template, before, message)
-                a, b = text_bounds(template, before, message, span)
-                out.append((conversation, place, name, span, start, a, b, name == loss_role, rewrites))
+                new = template([*before, message])
+                span = added(old, new)
+                a, b = text_bounds(template, before, old, message, span)
+                out.append((conversation, place, name, span, start, a, b, name == loss_role, not new.startswith(old)))
                 before.append(message)
-                if needed is not None:
-                    before = before[max(0, len(before) - needed) :]
+                old = new
                 place, start = place + 1, start + len(span)
             if out:
                 i, s, t = pa.int64(), pa.string(), pa.bool_()
@@ -118,38 +103,38 @@ def format_turns(
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Per conversation, digests of the turns and of the trained-on texts, read back from the output.
 
-    Returns conv_id, n_turns, turns_sha256 (role, line end, text, line end for each turn), loss_chars, loss_sha256
-    and formatted_chars.  Texts are hashed as they pass, so a conversation needn't fit in memory.
+    Returns conv_id, n_turns, turns_sha256 (role, line end, text, line end for each turn), loss_chars, loss_sha256,
+    formatted_chars and rewritten_turns, the number of turns that changed the output of earlier ones.  Texts are hashed as they pass, so a conversation needn't fit in memory.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, turns, loss, counts = (), hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        current, turns, loss, counts = (), hashlib.sha256(), hashlib.sha256(), [0, 0, 0, 0]
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "rewritten_turns"]
 
         def row() -> tuple:
-            return *current, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]
+            return *current, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), *counts[2:]
 
         def packed(out: list[tuple]) -> pa.RecordBatch:
             i, s = pa.int64(), pa.string()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (i, i, s, i, s, i))], names=names)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (i, i, s, i, s, i, i))], names=names)
 
         for batch in batches:
             out = []
-            columns = ("conv_id", "formatted", "text_start", "text_end", "in_loss")
-            for conversation, span, a, b, in_loss in zip(*(batch.column(c).to_pylist() for c in columns)):
+            columns = ("conv_id", "formatted", "text_start", "text_end", "in_loss", "rewrites_history")
+            for conversation, span, a, b, in_loss, rewrites in zip(*(batch.column(c).to_pylist() for c in columns)):
                 if current != (conversation,):
                     if current:
                         out.append(row())
-                    current, turns, loss, counts = (conversation,), hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+                    current, turns, loss, counts = (conversation,), hashlib.sha256(), hashlib.sha256(), [0, 0, 0, 0]
                 turns.update("{}\n{}\n".format(*read_turn(span)).encode())
                 trained = unescape(span[a:b]) if in_loss else ""
                 loss.update(trained.encode())
-                counts = [counts[0] + 1, counts[1] + len(trained), counts[2] + len(span)]
+                counts = [counts[0] + 1, counts[1] + len(trained), counts[2] + len(span), counts[3] + rewrites]
             if out:
                 yield packed(out)
         if current:
             yield packed([row()])
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    narrow = formatted.select("conv_id", "place", "formatted", "text_start", "text_end", "in_loss")
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, rewritten_turns long"
+    narrow = formatted.select("conv_id", "place", "formatted", "text_start", "text_end", "in_loss", "rewrites_history")
     return narrow.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(run, schema)

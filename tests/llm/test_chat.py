@@ -28,6 +28,15 @@ def test_read_back(spark):
     assert chat.digest_conversations(chat.format_turns(turns.limit(0))).count() == 0
 
 
+def test_digests_tell_of_rewritten_turns(spark):
+    def only_last(messages):
+        return chat.marked_turns(messages[-1:])
+
+    turns = spark.createDataFrame([t for t in TURNS if t[0] == 4], "conv_id long, turn long, role string, text string")
+    assert chat.digest_conversations(chat.format_turns(turns)).first().rewritten_turns == 0
+    assert chat.digest_conversations(chat.format_turns(turns, only_last)).first().rewritten_turns == 39
+
+
 def test_spans_of_other_templates(spark):
     def first_gets_rules(messages):
         return ("RULES " if messages else "") + "".join(f"[{m['role']}] {m['text']} /" for m in messages)
