@@ -9,8 +9,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +24,11 @@ from sentiflow.session import fresh_dir
 
 #: Size at which a task starts another archive; most bytes in one read, and between two records read together.
 ARCHIVE_BYTES, READ_BYTES, GAP_BYTES = 1 << 30, 8 << 20, 64 << 10
-PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+#: Bytes of archives that one task reads back, about.
+TASK_BYTES = 128 << 20
+#: Stands for the address of pages that have none, since every response must name one.
+NO_ADDRESS = "urn:address:unknown"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, url string, payload_digest string, file string, offset long, length long"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
@@ -34,21 +40,37 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One compressed record: the page as an HTTP response, or its headers alone for a revisit."""
+def address(url: str | None) -> str:
+    """A page's address as it may stand in a header: without line ends."""
+    return "".join((url or "").splitlines()) or NO_ADDRESS
+
+
+def record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, first_url: str | None, date: str
+) -> bytes:
+    """One compressed record: the page as an HTTP response, or its headers alone for a revisit.
+
+    Every record has an id of its own, also if pages repeat.  A revisit names its response by address and date; the
+    numbers of both pages stand in headers that other readers ignore.
+    """
+    revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to is not None else http + payload
+    block = http if revisit else http + payload
     headers = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-        "WARC-Target-URI": None if url is None else "".join(url.splitlines()),
+        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": address(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
-        "WARC-Profile": None if refers_to is None else PROFILE,
+        "WARC-Refers-To-Target-URI": address(first_url) if revisit else None,
+        "WARC-Refers-To-Date": date if revisit else None,
+        "WARC-Profile": PROFILE if revisit else None,
+        "Page-Number": page_id,
+        "Refers-To-Page-Number": refers_to,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    head = "\r\n".join(["WARC/1.0", *(f"{k}: {v}" for k, v in headers.items() if v is not None)])
+    head = "\r\n".join(["WARC/1.1", *(f"{k}: {v}" for k, v in headers.items() if v is not None)])
     return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n", compresslevel=1, mtime=0)
 
 
@@ -58,12 +80,13 @@ def parse(member: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
-    number = lambda name: int(fields[name][10:-1]) if fields.get(name, "<urn:page:>") != "<urn:page:>" else None
+    number = lambda name: int(fields[name]) if name in fields else None
+    url = None if fields["WARC-Target-URI"] == NO_ADDRESS else fields["WARC-Target-URI"]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and (len(payload), sha1(payload)) != (size, digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     whole = payload if fields["WARC-Type"] == "response" else None
-    return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], number("WARC-Refers-To"), digest, size, whole
+    return number("Page-Number"), url, fields["WARC-Type"], number("Refers-To-Page-Number"), digest, size, whole
 
 
 def sha1(payload: bytes) -> str:
@@ -71,7 +94,8 @@ def sha1(payload: bytes) -> str:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html", least_revisit_bytes: int = 0
+    pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html", least_revisit_bytes: int = 0,
+    fetched: datetime | None = None,
 ) -> DataFrame:
     """Write a record per page into archives under ``folder`` and return their index.
 
@@ -80,11 +104,15 @@ def write_archives(
     that repeat that id are responses too, and so are pages without an id that equal no other page.
     The index has a row per record: page, url, payload digest, file, offset and length.  A task that
     runs again writes files of new names; the index names only those of the run that counts.
+    Records are dated ``fetched``, or now.
     """
+    date = (fetched or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = pages.select(
         quoted(page_id).cast("long").alias("page_id"), quoted(url).alias("url"), F.coalesce(quoted(html), F.lit("")).alias("html")
     ).withColumn("sha", F.sha1(F.col("html").cast("binary")))
-    firsts = page.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("sha").agg(F.min("page_id").alias("first"))
+    firsts = page.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("sha").agg(
+        F.min("page_id").alias("first"), F.min_by("url", "page_id").alias("first_url")
+    )
     marked = page.join(firsts.hint("shuffle_hash"), "sha", "left")
     target = F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first")).alias("refers_to")
 
@@ -94,15 +122,15 @@ def write_archives(
         out, name, at = None, "", 0
         for batch in batches:
             rows = []
-            columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "sha", "refers_to")]
-            for key, link, sha, refers_to, payload in zip(*columns, utf8(batch.column("html"))):
+            columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "sha", "refers_to", "first_url")]
+            for key, link, sha, refers_to, first_url, payload in zip(*columns, utf8(batch.column("html"))):
                 if out is None or at >= ARCHIVE_BYTES:
                     if out:
                         out.close()
                     name, at = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
                 digest = base64.b32encode(bytes.fromhex(sha)).decode()
-                data = record(key, link, payload, digest, refers_to)
+                data = record(key, link, payload, digest, refers_to, first_url, date)
                 out.write(data)
                 rows.append((key, link, digest, name, at, len(data)))
                 at += len(data)
@@ -113,7 +141,7 @@ def write_archives(
         if out:
             out.close()
 
-    return stored(marked.select("page_id", "url", "html", "sha", target).mapInArrow(write, INDEX), "warc-index")
+    return stored(marked.select("page_id", "url", "html", "sha", target, "first_url").mapInArrow(write, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -143,7 +171,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Spark would size the tasks by the index, which is small, not by the records that it names.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(size / TASK_BYTES), index.sparkSession.sparkContext.defaultParallelism)
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORDS)
 
 
