@@ -115,14 +115,14 @@ def nearest(
     Returns query_id, rank from 1, vec_id and score, the cosine in double precision.  Ties go to the smaller id.
     Equal vectors are searched once and stand for the smallest ids among them, which is all that can rank.
     Vectors that are null, zero, of an unusual length, or hold null or non-finite numbers take no part; nor
-    do rows without an id.
+    do rows without an id.  Repeated rows count once; an id with several vectors is asked and found by the nearest of them.
     """
     rows = vectors.select(quoted(vec_id).cast("long").alias("id"), quoted(vector).cast("array<double>").alias("vector"), asks.alias("asks"))
     rows = stored(usable(rows), "vectors")
     order = Window.partitionBy("vector").orderBy("id")
-    copies = rows.select("vector", "id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
-    groups = copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids"))
-    asked = rows.filter("asks").select("vector", "id")
+    copies = rows.select("vector", "id").withColumn("place", F.dense_rank().over(order)).filter(F.col("place") <= k + 1)
+    groups = copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_set("id")).alias("ids"))
+    asked = rows.filter("asks").select("vector", "id").distinct()
     groups = stored(groups.join(asked.select("vector").distinct().withColumn("asks", F.lit(True)), "vector", "left").fillna(False, ["asks"]), "distinct-vectors")
 
     placed = groups.select("node", "asks", "vector").mapInArrow(
@@ -147,7 +147,8 @@ def nearest(
     named = found.join(groups.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     nodes = asked.join(groups.select("vector", F.col("node").alias("query")), "vector").select("query", F.col("id").alias("query_id"))
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    others = nodes.join(named, "query").filter("vec_id <> query_id").withColumn("rank", F.row_number().over(ranks))
+    others = nodes.join(named, "query").filter("vec_id <> query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    others = others.withColumn("rank", F.row_number().over(ranks))
     return others.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

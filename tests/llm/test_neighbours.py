@@ -27,6 +27,7 @@ def test_odd_vectors_and_many_copies(spark):
     vectors |= {i: vectors[7] for i in range(150, 210)}
     rows = [(i, v, 0) for i, v in vectors.items()]
     rows += [(300, None, 0), (350, [0.0] * 16, 0), (400, [None] + [1.0] * 15, 0), (450, [float("nan")] * 16, 0), (500, [1.0] * 3, 0), (None, [1.0] * 16, 0), (550, [float("inf")] * 16, 0)]
+    rows += [rows[i] for i in (6, 49, 49, 120)]  # repeated rows count once
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
     found = neighbours.nearest(frame, F.col("vec_id") % 50 == 0, block_rows=300).orderBy("query_id", "rank").collect()
     expected = brute_force(vectors, [50, 100, 150, 200])
