@@ -90,8 +90,11 @@ def fit(
     named = labelled.select(quoted(doc_id).alias("id"), quoted(text).alias("text"), quoted(lang).alias("lang"))
     named = named.filter("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    # Hashes are even, so a bound on them leaves few more documents to rank than are wanted, however large a language is.
+    sizes = named.groupBy("lang").agg(F.count("*").alias("rows"))
+    low = F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= (2 * docs_per_language + 100) / F.col("rows")
     sample = (
-        named.select("id", "lang").withColumn("place", F.row_number().over(order))
+        named.select("id", "lang").join(sizes, "lang").filter(low).select("id", "lang").withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= docs_per_language).select("id", "lang")
     )
     languages = sample.select("lang").distinct().limit(MOST_LANGUAGES + 1).count()
