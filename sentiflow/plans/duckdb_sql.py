@@ -83,6 +83,36 @@ WHERE doc_freq >= 0.005 * (SELECT count(*) FROM docs)
 """
 
 
+COMPLAINT_TERMS_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT reviewer_id, product_id, reviewer_name, helpfulness_votes, review_text AS reviewText, rating,
+         review_summary, prediction_timestamp
+  FROM prediction_log
+  WHERE predicted_sentiment = 0 AND product_id IS NOT NULL AND review_text IS NOT NULL),
+words AS (
+  SELECT product_id, unnest(list_distinct(list_filter({_TOKENS},
+                            lambda t: NOT list_contains({_sql_list(ENGLISH_STOP_WORDS)}, t)))) AS token
+  FROM once),
+sizes AS (SELECT product_id, count(*) AS n_negative FROM once GROUP BY product_id),
+counts AS (SELECT product_id, token, count(*) AS n_with FROM words WHERE token <> '' GROUP BY product_id, token),
+cells AS (
+  SELECT product_id, token, n_with, n_negative, sum(n_with) OVER (PARTITION BY token) AS w, (SELECT count(*) FROM once) AS n
+  FROM counts JOIN sizes USING (product_id)),
+scored AS (
+  SELECT product_id, token, n_with, n_negative, 2 * list_sum(list_transform(
+           [[n_with, n_negative * w / n], [n_negative - n_with, n_negative * (n - w) / n],
+            [w - n_with, (n - n_negative) * w / n], [n - n_negative - w + n_with, (n - n_negative) * (n - w) / n]],
+           lambda c: CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] / c[2]) ELSE 0 END)) AS score
+  FROM cells
+  WHERE n_with >= 2 AND (n = n_negative OR n_with / n_negative > (w - n_with) / (n - n_negative))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY round(score, 9) DESC, encode(token)) AS rank FROM scored)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, token, n_with, n_negative, score
+FROM ranked
+WHERE rank <= 10
+"""
+
+
 # Filtered words of each distinct labelled (or non-null) text, one row per word occurrence.
 def _word_rows(where: str) -> str:
     return f"""

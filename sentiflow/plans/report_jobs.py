@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.operators import evaluation, reports
+from sentiflow.operators import complaints, evaluation, reports
 from sentiflow.plans.inputs import predictions
 from sentiflow.schemas import PREDICTION_FIELDS
-from sentiflow.sources.store import table_home, write_version
+from sentiflow.sources.store import stored, table_home, write_version
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,13 @@ def export_predictions_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$._id").alias("_id"), F.col("value").alias("line"))
 
 
+def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the words that set its negative reviews apart from those of all other products."""
+    once = reports.dedupe_predictions(predictions(spark, data_dir))
+    negative = once.where("predicted_sentiment = 0 AND product_id IS NOT NULL AND review_text IS NOT NULL")
+    return complaints.distinctive_words(stored(negative.select("product_id", "review_text"), "negative-reviews"))
+
+
 def rating_sentiment_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: how often the predicted sentiment contradicts the star rating."""
     return reports.rating_disagreement(predictions(spark, data_dir))

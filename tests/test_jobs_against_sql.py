@@ -50,6 +50,7 @@ CASES = [
     (report_jobs.rating_sentiment_disagreement, ref.load("rating_disagreement"), False),
     (report_jobs.weekly_product_sentiment, ref.load("weekly_product_sentiment"), False),
     (report_jobs.product_daily_negative_alerts, ref.load("product_negative_alerts"), False),
+    (report_jobs.product_complaint_terms, ref.COMPLAINT_TERMS_SQL, False),
     (stream_jobs.live_class_counts, ref.load("class_counts"), False),
     (stream_jobs.live_daily_sentiment, ref.load("daily_sentiment"), False),
     (stream_jobs.stream_running_accuracy, ref.load("prediction_accuracy"), False),

@@ -8,10 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sentiflow.operators import model, model_review, prepare, split
+from sentiflow.operators import model, model_review, preparations, prepare, split
+from sentiflow.plans import model_jobs
 from sentiflow.plans import model_review_jobs as jobs
-from sentiflow.plans.inputs import corpus
-from sentiflow.sources.store import stored
+from sentiflow.plans.inputs import corpus, predictions
+from sentiflow.sources.store import latest_version, stored
 
 CLASSES = model_review.PROBABILITIES
 
@@ -100,3 +101,39 @@ def test_new_reviews_leave_out_copies_and_held_out_texts(spark):
     topic = spark.createDataFrame([(p.encode(), 0, i) for i, p in enumerate(payloads)], "value binary, partition int, offset long").withColumn("timestamp", F.current_timestamp())
     held_out = spark.createDataFrame([("held", 0)], "reviewText string, label int")
     assert sorted(map(tuple, jobs.new_reviews(topic, held_out).collect())) == [("a", 2), ("a", 2), ("c", 1)]
+
+
+def test_preparations_give_these_words(spark):
+    # Made-up reviews.
+    rows = [("This is NOT good", "Don't buy it", 0), ("I can't say no", None, 1), ("", "", 2), ("good", "great", 2)]
+    reviews = spark.createDataFrame(rows, "reviewText string, summary string, label int")
+    words = {}
+    for name in preparations.PREPARATIONS:
+        fitted = preparations.pipeline(name).fit(reviews)
+        words[name] = [r.prepared for r in fitted.transform(reviews).select("prepared").collect()]
+    assert words["reference"] == [["good"], ["say"], [""], ["good"]]
+    assert words["negations"] == [["not", "good"], ["can't", "say", "no"], [""], ["good"]]
+    assert words["word_pairs"] == [["not", "good", "not good"], ["can't", "say", "no", "can't say", "say no"], [""], ["good"]]
+    assert words["headline"] == [["good", "buy"], ["say"], ["", ""], ["good", "great"]]
+
+
+def test_the_best_preparation_is_saved_with_its_model(spark, sf001):
+    rows = jobs.compare_text_preparation(spark, sf001).collect()
+    assert [r.preparation for r in rows] == ["reference", "negations", "word_pairs", "headline"]
+    assert len({r.n_rows for r in rows}) == 1 and [r.is_best for r in rows].count(True) == 1
+    best = next(r for r in rows if r.is_best)
+    assert best.accuracy == max(r.accuracy for r in rows)
+    test1 = model_jobs.held_out_rows(spark, sf001, "test1", keep=["summary"])
+    saved = model.load(latest_version(spark, model_jobs._registry(spark, sf001, "best_preparation")))
+    assert saved.transform(test1).where("prediction = label").count() == round(best.accuracy * best.n_rows)
+
+
+def test_rescored_rows_keep_all_but_the_class(spark, odd, training):
+    store, fitted = predictions(spark, odd), model.fit(training)
+    new = stored(jobs.rescored(store, fitted), "rescored-for-tests")
+    back = new.drop("predicted_sentiment").withColumnRenamed("previous_sentiment", "predicted_sentiment").select(store.columns)
+    assert new.count() == store.count() and back.exceptAll(store).isEmpty()
+    assert new.where("(review_text IS NULL) <> (predicted_sentiment IS NULL)").isEmpty()
+    assert new.where("predicted_sentiment NOT IN (0, 1, 2)").isEmpty()
+    again = jobs.rescored(new.drop("previous_sentiment").select(store.columns), fitted)
+    assert again.where("NOT previous_sentiment <=> predicted_sentiment").isEmpty()
