@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,10 @@ KEY = ["doc_id", "text_key"]
 PASSES = 4
 #: Most pieces of one anchor that are sorted together.
 SORTED_PIECES = 20_000
+#: Bytes of pieces sorted at once, which takes about 65 times that in memory; an anchor's pieces stay together.
+SORTED_BYTES = 1 << 20
+#: Bytes of text to a bucket of anchors at most, on average, and documents cut into pieces at once.
+BUCKET_BYTES, CUT_ROWS = 32 << 20, 500
 
 
 def _words(data: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -195,7 +200,7 @@ def _cut_pieces(buckets: int):
     """The stretches of text whose strings have a shared anchor."""
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             rows = []
             for row, (text, answers) in enumerate(zip(utf8(batch.column("text")), batch.column("shared").to_pylist())):
                 starts, own = anchors(text)
@@ -215,6 +220,13 @@ def _cut_pieces(buckets: int):
     return run
 
 
+def _sorted_together(anchor: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Places of pieces in ascending order of anchor, in parts of about SORTED_BYTES that divide no anchor."""
+    firsts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    part = (np.cumsum(sizes) - sizes)[firsts] // SORTED_BYTES
+    return np.split(np.arange(len(anchor)), firsts[1:][part[1:] != part[:-1]])
+
+
 def _compare_pieces(table: pa.Table) -> pa.Table:
     """Every distinct piece with its first holder, and where its strings also occur in a document before that one."""
     table = table.sort_by("anchor")
@@ -223,9 +235,11 @@ def _compare_pieces(table: pa.Table) -> pa.Table:
     rival[1:] |= rival[:-1]
     places = np.flatnonzero(rival)
     earlier: list[list[dict] | None] = [None] * len(anchor)
-    if len(places):
-        pieces = table.column("piece").take(pa.array(places)).to_pylist()
-        for place, first in zip(places.tolist(), first_holders(pieces, holders[places])):
+    sizes = pc.binary_length(table.column("piece")).to_numpy()[places].astype(np.int64)
+    for part in _sorted_together(anchor[places], sizes) if len(places) else ():
+        together = places[part]
+        pieces = table.column("piece").take(pa.array(together)).to_pylist()
+        for place, first in zip(together.tolist(), first_holders(pieces, holders[together])):
             edges = np.flatnonzero(np.diff(first < holders[place], prepend=False, append=False)).tolist()
             earlier[place] = [{"from": a, "to": b + STRING_BYTES - 1} for a, b in zip(edges[::2], edges[1::2])]
     spans = pa.array(earlier, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))
@@ -262,10 +276,11 @@ def _compare_strings(distinct: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans (``from``, ``to``) of each text, by doc_id and text_key, that earlier documents also hold."""
     spark = texts.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.filter((F.octet_length("text") >= STRING_BYTES) & F.col("doc_id").isNotNull())
     texts = texts.withColumn("row_key", F.xxhash64(*KEY))
     whole = stored(texts.select(*KEY, "row_key", F.crc32(F.col("text").cast("binary")).alias("sum"), F.octet_length("text").alias("size")), "text-keys")
+    # More text makes more buckets, not larger ones, as a task holds a bucket at a time.
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (whole.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1)
     firsts = whole.groupBy("text_key", "sum", "size").agg(F.min("doc_id").alias("first"))
     copies = stored(whole.join(firsts, ["text_key", "sum", "size"]).filter("doc_id > first").select(*KEY, "row_key", "size").distinct(), "text-copies")
 
