@@ -165,3 +165,21 @@ def test_helpfulness_counts_only_well_formed_votes(spark):
     ]
     got = {r.label: tuple(r)[1:] for r in corpus_stats.helpfulness_by_class(_records(spark, rows)).collect()}
     assert got == {2: (7, 1, 2, 4, 0.5), 0: (1, 1, 3, 3, 1.0)}
+
+
+def test_only_texts_with_a_candidate_are_fetched(spark, monkeypatch):
+    fetched, real = [], near_duplicates.stored
+
+    def stored(df, name):
+        out = real(df, name)
+        if name == "candidate-shingles":
+            fetched.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    # Made-up reviews: two alike, and many that share no words.
+    alike = " ".join(f"w{i}" for i in range(60))
+    texts = [alike, alike + " more", *(" ".join(f"t{n}x{i}" for i in range(9)) for n in range(50))]
+    pairs = near_duplicates.near_duplicate_pairs(spark.createDataFrame([(t,) for t in texts], "reviewText string")).collect()
+    assert [{p.text_a, p.text_b} for p in pairs] == [set(texts[:2])]
+    assert fetched[0] == 2
