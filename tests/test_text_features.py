@@ -88,3 +88,14 @@ def test_top_terms_rank_by_document_frequency_then_bytes(spark):
     got = [(r.label, r.rank, r.token, r.doc_freq) for r in
            features.top_terms_per_class(df, k=2).orderBy("label", "rank").collect()]
     assert got == [(0, 1, "alpha", 2), (0, 2, "zeta", 1), (2, 1, "beta", 2), (2, 2, "alpha", 1)]
+
+
+def test_partitions_of_long_form_counts_hold_little_text(spark, monkeypatch):
+    monkeypatch.setattr(features, "REPEATED_TEXT_BYTES", 2000)
+    # Made-up reviews, some of them repeated.
+    texts = [(f"sturdy box number {i % 150} " + "word" * (i % 7),) for i in range(200)] + [(None,)]
+    counts = features.hashed_term_frequency(spark.createDataFrame(texts, "reviewText string"))
+    held = counts.select(F.spark_partition_id().alias("part"), "reviewText").distinct().groupBy("part")
+    sizes = [r.size for r in held.agg(F.sum(F.octet_length("reviewText")).alias("size")).collect()]
+    assert len(sizes) > 2 and max(sizes) < 4000
+    assert counts.select("reviewText").distinct().count() == len({t for t, in texts if t})
