@@ -99,3 +99,14 @@ def test_partitions_of_long_form_counts_hold_little_text(spark, monkeypatch):
     sizes = [r.size for r in held.agg(F.sum(F.octet_length("reviewText")).alias("size")).collect()]
     assert len(sizes) > 2 and max(sizes) < 4000
     assert counts.select("reviewText").distinct().count() == len({t for t, in texts if t})
+
+
+def test_partitions_of_weighted_counts_hold_little_text(spark, monkeypatch):
+    monkeypatch.setattr(features, "REPEATED_TEXT_BYTES", 2000)
+    # Made-up reviews.
+    texts = spark.createDataFrame([(f"sturdy box number {i} of many boxes",) for i in range(200)], "reviewText string")
+    idf = features.idf_table(spark, features.fit_idf_model(texts))
+    weighted = features.tfidf_long(features.hashed_term_frequency(texts), idf)
+    held = weighted.select(F.spark_partition_id().alias("part"), "reviewText").distinct().groupBy("part")
+    sizes = [r.size for r in held.agg(F.sum(F.octet_length("reviewText")).alias("size")).collect()]
+    assert len(sizes) > 2 and max(sizes) < 4000
