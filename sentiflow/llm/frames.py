@@ -31,6 +31,17 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """These batches; after the last one, memory that Arrow holds for further ones goes back to the system.
+
+    Python workers live on between tasks, and the idle ones would keep it from those at work.
+    """
+    try:
+        yield from batches
+    finally:
+        pa.default_memory_pool().release_unused()
+
+
 def with_result(df: DataFrame, name: str, kind: T.DataType, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Add column ``name``: the values that ``compute`` makes of the rows, one Arrow batch at a time.
 
@@ -46,7 +57,7 @@ def with_result(df: DataFrame, name: str, kind: T.DataType, compute: Callable[[p
             column = pa.array(compute(batch), type=arrow_kind)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), column], names=names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: released(run(batches)), schema)
 
 
 def arrow_batches_of(spark: SparkSession, rows: int):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
+from sentiflow.llm.frames import documents, quoted, released, stored, utf8, with_result
 
 #: Length of the strings compared, of the pieces hashed in them, and the multipliers of that hash.
 STRING_BYTES, PIECE_BYTES = 50, 16
@@ -162,7 +162,7 @@ def _send_anchors(buckets: int):
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["sender", "bucket", "anchors", "keys", "sent"])
 
-    return run
+    return lambda batches: released(run(batches))
 
 
 def _numbers(table: pa.Table, name: str, kind) -> np.ndarray:
@@ -217,7 +217,7 @@ def _cut_pieces(buckets: int):
                 key = [batch.column(name).take(row) for name in KEY]
                 yield pa.RecordBatch.from_arrays([*key, start, anchor, piece], names=[*KEY, "start", "anchor", "piece"])
 
-    return run
+    return lambda batches: released(run(batches))
 
 
 def _sorted_together(anchor: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
