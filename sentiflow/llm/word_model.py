@@ -12,19 +12,19 @@ vocabulary word, and those of the most frequent pairs, are held by every task; p
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.llm.frames import documents, quoted, stored, utf8, with_result
+from sentiflow.llm.frames import documents, quoted, stored, with_result
 
 #: Most words in the vocabulary, and most pairs whose values every task holds; other pairs are joined.
 VOCABULARY, HELD_PAIRS = 200_000, 1_000_000
@@ -33,14 +33,57 @@ PASSES = 4
 #: With this discount the seating's exact distribution has a closed form.
 DISCOUNT, STRENGTH = 0.5, 1.0
 SWEEPS, AVERAGED_SWEEPS = 4, 3
-END = xxhash.xxh64_intdigest(b" ") - (1 << 63)
+#: Bytes of text whose words are hashed at once, if no single text is longer.
+PIECE = 1 << 18
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """The hash of each word, in ASCII lower case and parted by ASCII white space, and the end of the text."""
-    words = (text or b"").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.append((hashes ^ np.uint64(1 << 63)).view(np.int64), np.int64(END))
+def _byte_values() -> np.ndarray:
+    """A random odd number for each byte: the same for both cases of an ASCII letter, and 0 for ASCII white space."""
+    values = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
+    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    values[list(b" \t\n\v\f\r")] = 0
+    return values
+
+
+BYTE_VALUES = _byte_values()
+#: A word's hash is a polynomial of its bytes' values at this number, modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+END = 0
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2^64."""
+    found = np.full(n, base, np.uint64)
+    found[:1] = 1
+    return np.multiply.accumulate(found)
+
+
+def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of each word, in ASCII lower case and parted by ASCII white space, and after each text an end.
+
+    Comes in pieces of whole texts, each with the places where its texts start.  Null texts are empty.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(data or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE, "right")) - 1)
+        edges = offsets[first:last + 1] - offsets[first]
+        values = BYTE_VALUES[data[offsets[first]:offsets[last]]]
+        inside = values != 0
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        heads = edges[:-1][edges[:-1] < edges[1:]]
+        begins[heads] = inside[heads]
+        begins = np.flatnonzero(begins)
+        # White space adds nothing, so a sum may run up to the next word.
+        sums = np.add.reduceat(values * powers(BASE, len(values)), begins) if len(begins) else np.empty(0, np.uint64)
+        words = (sums * powers(pow(BASE, -1, 1 << 64), len(values))[begins]).view(np.int64)
+        stops = np.searchsorted(begins, edges[1:])
+        yield np.insert(words, stops, END), np.append(0, stops[:-1] + np.arange(1, len(stops)))
+        first = last
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -48,7 +91,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            word, n = np.unique(np.concatenate([tokens(t) for t in utf8(batch.column("text"))] or [np.empty(0, np.int64)]), return_counts=True)
+            word, n = np.unique(np.concatenate([np.empty(0, np.int64), *(found for found, _ in tokens(batch.column("text")))]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": word, "n": n})
 
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -66,12 +109,26 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     return counts.filter(F.lit(False) if threshold is None else size >= threshold).toArrow().to_pandas()
 
 
+@dataclass(frozen=True)
+class Places:
+    """Finds distinct numbers by their hash, which takes a third of the time of a binary search among a million."""
+
+    numbers: np.ndarray
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.numbers)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each number; -1 for those not here."""
+        return self._index.get_indexer(wanted)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent words in order of their hashes, with rank and count; totals over all words."""
+    """The most frequent words, most frequent first, with their counts; totals over all words."""
 
-    words: np.ndarray
-    ranks: np.ndarray
+    words: Places
     counts: np.ndarray
     total: int
     distinct: int
@@ -79,15 +136,12 @@ class Vocabulary:
     @property
     def kinds(self) -> int:
         """Contexts, and dishes: each word, and one that stands for all others."""
-        return len(self.words) + 1
+        return len(self.counts) + 1
 
-    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and count of each token; the number of words held here and 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        known = self.words[at] == found
-        return np.where(known, self.ranks[at], len(self.words)), np.where(known, self.counts[at], 0)
+    def ranks(self, found: np.ndarray) -> np.ndarray:
+        """Rank of each token; the number of words held here for others."""
+        at = self.words.of(found)
+        return np.where(at < 0, len(self.counts), at)
 
     def pairs(self, ranks: np.ndarray) -> np.ndarray:
         """Each token's pair, context times ``kinds`` plus dish.  A text starts after an end."""
@@ -111,14 +165,14 @@ class Restaurants:
 class Model:
     """Word counts, and for each pair that was seen the log10 of its probability over the parent's part.
 
-    The held pairs are in order but for the last, which no text has, so that a search always finds an entry.
+    After the gains of the held pairs comes a 0, for all others.
     """
 
     counts: DataFrame
     vocabulary: Vocabulary
     restaurants: Restaurants
     gains: DataFrame
-    held_pairs: np.ndarray
+    held_pairs: Places
     held_gains: np.ndarray
 
 
@@ -214,17 +268,16 @@ def fit(texts: DataFrame) -> Model:
     counts = stored(count_words(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, VOCABULARY).sort_values(["n", "word"], ascending=[False, True])
-    order = np.argsort(top["word"].to_numpy())
-    vocabulary = Vocabulary(top["word"].to_numpy()[order], order, top["n"].to_numpy()[order], total, distinct)
+    vocabulary = Vocabulary(Places(top["word"].to_numpy(np.int64)), top["n"].to_numpy(np.int64), total, distinct)
 
     def count(batches):
         for batch in batches:
-            pairs = [vocabulary.pairs(vocabulary.look_up(tokens(t))[0]) for t in utf8(batch.column("text"))]
-            pair, n = np.unique(np.concatenate(pairs or [np.empty(0, np.int64)]), return_counts=True)
+            pairs = (vocabulary.pairs(vocabulary.ranks(found)) for found, _ in tokens(batch.column("text")))
+            pair, n = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
     pairs = stored(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
-    customers = np.append(vocabulary.counts[np.argsort(vocabulary.ranks)], total - int(vocabulary.counts.sum()))
+    customers = np.append(vocabulary.counts, total - int(vocabulary.counts.sum()))
     seated, restaurants = sample(pairs, customers)
 
     def gain(batches):
@@ -234,8 +287,8 @@ def fit(texts: DataFrame) -> Model:
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": n, "gain": np.log10(1 + own / restaurants.shared(pair)).astype(np.float32)})
 
     gains = stored(seated.mapInArrow(gain, "pair long, n long, gain float"), "word-pair-gains")
-    held = most_frequent(gains, HELD_PAIRS).sort_values("pair")
-    return Model(counts, vocabulary, restaurants, gains, np.append(held["pair"].to_numpy(np.int64), -1), np.append(held["gain"].to_numpy(float), 0))
+    held = most_frequent(gains, HELD_PAIRS)
+    return Model(counts, vocabulary, restaurants, gains, Places(held["pair"].to_numpy(np.int64)), np.append(held["gain"].to_numpy(float), 0))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -247,7 +300,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """
     vocabulary, restaurants, held_pairs, held_gains = model.vocabulary, model.restaurants, model.held_pairs, model.held_gains
     # Tokens and words outside the vocabulary; a new table among them has the weight of an unseen word.
-    rare_total, rare_words = vocabulary.total - int(vocabulary.counts.sum()), vocabulary.distinct - len(vocabulary.words)
+    rare_total, rare_words = vocabulary.total - int(vocabulary.counts.sum()), vocabulary.distinct - len(vocabulary.counts)
     unseen = (STRENGTH + DISCOUNT * rare_words) / (vocabulary.distinct + 1)
     every = vocabulary.total + vocabulary.distinct + 1
     longs = T.ArrayType(T.LongType())
@@ -256,20 +309,30 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         T.StructField("model", T.DoubleType()), T.StructField("others", longs), T.StructField("pairs", longs),
     ])
 
-    def one(value: bytes | None) -> dict:
-        found = tokens(value)
-        ranks, n = vocabulary.look_up(found)
-        known, pairs = n > 0, vocabulary.pairs(ranks)
-        at = np.searchsorted(held_pairs[:-1], pairs)
-        held = held_pairs[at] == pairs
-        return {
-            "n_tokens": len(found), "n_known": int(known.sum()), "base": float(np.log10((n[known] + 1) / every).sum()),
-            "model": float(np.log10(restaurants.shared(pairs)).sum() + held_gains[at[held]].sum()),
-            "others": found[~known], "pairs": pairs[~held],
-        }
+    # Per rank; other words add nothing here.
+    base = np.append(np.log10((vocabulary.counts + 1) / every), 0)
+
+    def lists(values: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The chosen ones of each text's values."""
+        ends = np.append(0, np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[chosen], pa.int64()))
+
+    def piece(found: np.ndarray, starts: np.ndarray) -> pa.Array:
+        ranks = vocabulary.ranks(found)
+        known, pairs = ranks < len(vocabulary.counts), vocabulary.pairs(ranks)
+        held = held_pairs.of(pairs)
+        return pa.StructArray.from_arrays([
+            np.diff(starts, append=len(found)), np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(base[ranks], starts),
+            np.add.reduceat(np.log10(restaurants.shared(pairs)) + held_gains[held], starts),
+            lists(found, ~known, starts), lists(pairs, held < 0, starts),
+        ], kind.names)
+
+    def scores(batch: pa.RecordBatch) -> pa.Array | list:
+        pieces = [piece(*some) for some in tokens(batch.column(text))]
+        return pa.concat_arrays(pieces) if pieces else []
 
     names = ["n_tokens", "n_known", "base_score", "score"]
-    scored = with_result(docs.drop(*names), "word scores", kind, lambda batch: list(map(one, utf8(batch.column(text)))))
+    scored = with_result(docs.drop(*names), "word scores", kind, scores)
     scored = stored(scored.drop(text).withColumn("score row", F.monotonically_increasing_id()), "word-scores")
     others = scored.select("score row", F.explode("word scores.others").alias("word")).join(model.counts, "word", "left")
     n = F.coalesce("n", F.lit(0))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentiflow.llm import word_model
@@ -31,6 +32,21 @@ def test_documents_against_brute_force(spark, sf001, monkeypatch, words, pairs):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+@pytest.mark.parametrize("piece", [1, 40, 1 << 20])
+def test_words_are_told_apart_as_by_splitting(monkeypatch, piece):
+    monkeypatch.setattr(word_model, "PIECE", piece)
+    # Made-up texts: random bytes, of which many are white space or differ in case only.
+    rng = np.random.default_rng(1)
+    texts = [None, b"", b" ", b"a", b"B a", b"ab ", b"ba", *(rng.choice(list(b"abAB\x00\x1c\xc3 \t\n\v\f\r"), n).astype(np.uint8).tobytes() for n in range(60)), b"", None]
+    found = []
+    for hashes, starts in word_model.tokens(pa.array([b"x y", *texts], pa.binary()).slice(1)):
+        found += np.split(hashes, starts[1:])
+    expected = [(t or b"").lower().split() + [b" "] for t in texts]
+    assert list(map(len, found)) == list(map(len, expected))
+    pairs = {(w, h) for words, hashes in zip(expected, found) for w, h in zip(words, hashes.tolist())}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
 def test_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([("a b a c a b",), ("b c",), ("a b b b c",), (None,)], "text string")
     model = word_model.fit(texts)
